@@ -19,3 +19,12 @@ Layout:
 """
 
 __all__ = ["settings", "schemas"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (pandas UDFs,
+# mapInPandas and stateful-stream functions) are shipped with the task, so
+# executors need no copy of the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

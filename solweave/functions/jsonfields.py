@@ -22,6 +22,7 @@ def parse_utf8_json(value: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True for a JSON object, false otherwise (also for a null VARIANT)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
