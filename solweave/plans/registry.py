@@ -34,9 +34,33 @@ def expand_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels_of(common.registered_plants(spark, data_dir))
 
 
-def expected_readings(spark: SparkSession, data_dir: str, start_ms: int, end_ms: int) -> DataFrame:
+EPOCH_2000_MS = 946_684_800_000
+HOUR_MS = 3_600_000
+
+
+def first_history_hour(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """``[start, end)`` of the first UTC hour of the reading history (times
+    before 2000, from reset clocks, are ignored).  One scalar aggregate."""
+    first = (
+        common.readings(spark, data_dir)
+        .where(F.col("ts_ms") >= EPOCH_2000_MS)
+        .agg(F.min("ts_ms").alias("t"))
+        .first()["t"]
+    )
+    if first is None:
+        return 0, 0
+    start = first - first % HOUR_MS
+    return start, start + HOUR_MS
+
+
+def expected_readings(
+    spark: SparkSession, data_dir: str, start_ms: int | None = None, end_ms: int | None = None
+) -> DataFrame:
     """Times in ``[start_ms, end_ms)`` at which each registered panel should
-    report, every ``message_period_ms`` from ``start_ms``."""
+    report, every ``message_period_ms`` from ``start_ms``.  Without a range,
+    the first hour of the reading history is used."""
+    if start_ms is None or end_ms is None:
+        start_ms, end_ms = first_history_hour(spark, data_dir)
     panels = expand_panels(spark, data_dir)
     span = F.lit(int(end_ms) - int(start_ms))
     period = F.col("message_period_ms")
@@ -51,10 +75,14 @@ def registered_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_request_grid(
-    spark: SparkSession, data_dir: str, start_ms: int, end_ms: int, period_s: int = 5
+    spark: SparkSession, data_dir: str, start_ms: int | None = None, end_ms: int | None = None,
+    period_s: int = 5,
 ) -> DataFrame:
     """The poller's schedule: each registry location at
-    ``start_ms + 1000 + k * period`` while before ``end_ms``."""
+    ``start_ms + 1000 + k * period`` while before ``end_ms``.  Without a
+    range, the first hour of the reading history is used."""
+    if start_ms is None or end_ms is None:
+        start_ms, end_ms = first_history_hour(spark, data_dir)
     if period_s <= 0:
         raise ValueError("period_s must be positive")
     first = int(start_ms) + 1000
