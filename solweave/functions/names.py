@@ -21,11 +21,11 @@ def fold_text(name: str | None) -> str | None:
     return unicodedata.normalize("NFC", name.strip()).lower()
 
 
-@F.pandas_udf("string")
-def _fold(names: pd.Series) -> pd.Series:
+def _fold_batch(names: pd.Series) -> pd.Series:
     return names.map(fold_text)
 
 
 def fold_name(name) -> Column:
-    """Column form of :func:`fold_text`."""
-    return _fold(F.col(name) if isinstance(name, str) else name)
+    """Column form of :func:`fold_text`, as a vectorized pandas UDF."""
+    fold = F.pandas_udf(_fold_batch, "string")
+    return fold(F.col(name) if isinstance(name, str) else name)
