@@ -28,7 +28,8 @@ def series(
             "_chunk"
         ),
     )
-    spread = chunks.repartition(partitions) if partitions else chunks.repartition()
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spread = chunks.repartition(n)
     lo = F.col("_chunk") * CHUNK
     hi = F.least(F.col("_count"), lo + CHUNK) - 1
     expanded = spread.select("*", F.explode(F.sequence(lo, hi)).alias("_k"))

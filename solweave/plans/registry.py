@@ -24,7 +24,9 @@ def panels_of(plants: DataFrame) -> DataFrame:
         "line_id",
         "location_name",
         "plant_id",
-        F.explode(F.sequence(F.lit(1), F.col("panel_number"))).cast("string").alias("panel_id"),
+        F.explode(F.transform(F.sequence(F.lit(1), F.col("panel_number")), lambda i: i.cast("string"))).alias(
+            "panel_id"
+        ),
         "message_period_ms",
     )
 
