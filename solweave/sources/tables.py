@@ -54,13 +54,14 @@ def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and return the stored table.
+    """Write ``df`` as a new Parquet table at ``path`` and return the stored
+    table.  An existing table at ``path`` is never replaced: the write fails.
 
     Returning the read-back table means callers see exactly what was
     committed, and later steps start from the written files rather than
     recomputing the lineage.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
