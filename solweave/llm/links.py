@@ -1,0 +1,46 @@
+"""Connected components of a large graph by alternating star contraction.
+
+Every round replaces each node's links by links to the smallest node it can
+see, first for its larger neighbours, then for its smaller ones.  The graph
+shrinks towards one star per component in a number of rounds that grows with
+the logarithm of the longest chain, and no step gathers a component in one
+place: each is a minimum per node (combined before the shuffle) and a join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from solweave.llm.working import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``links`` (columns ``a`` and
+    ``b``, any order, repeats and self-links allowed) that is not itself the
+    smallest of its component."""
+    state = None
+    edges = stored(_downward(links), "links")
+    while True:
+        found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if tuple(found) == state:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        state = tuple(found)
+        edges = stored(_small_star(_large_star(edges)), "links")
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Each link once, from its larger node ``a`` to its smaller node ``b``."""
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    return _downward(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return _downward(moved.unionByName(least.select("a", F.col("least").alias("b"))))
