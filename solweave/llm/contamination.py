@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solweave.llm.spans import merged
 from solweave.llm.working import stored
 
 #: Bytes of benchmark text that one pass over the documents holds in memory.
@@ -142,16 +143,6 @@ def occurrences(doc: list[bytes], by_word: dict[bytes, list[Window]]) -> tuple[i
     return len(doc), merged(spans), sorted(held)
 
 
-def merged(spans: list[tuple[int, int]]) -> list[dict]:
-    out: list[dict] = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1]["end"]:
-            out[-1]["end"] = max(out[-1]["end"], end)
-        else:
-            out.append({"start": start, "end": end})
-    return out
-
-
 def _merge_passes(rows: pd.DataFrame) -> pd.DataFrame:
     """One document's rows, one from each pass and copy of the row."""
     spans = merged([(s["start"], s["end"]) for found in rows["spans"] for s in found])

@@ -152,6 +152,19 @@ def scores(docs: DataFrame, model: Trees) -> DataFrame:
         batch.column(1), pa.array(model.score(x))], "doc_id long, score double")
 
 
+def accepted(docs: DataFrame, model: Trees, threshold: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all
+    their columns."""
+    text = docs.columns.index("text")
+
+    def run(batches):
+        for batch in batches:
+            x = np.array([statistics(t) for t in batch.column(text).to_pylist()], float).reshape(-1, len(STATISTICS))
+            yield batch.filter(pa.array(model.score(x) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _measured(df: DataFrame, result, schema: str) -> DataFrame:
     names = [part.split()[0] for part in schema.split(", ")]
 
