@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solweave.llm import contamination, packing, quality, repeats, simhash
+from solweave import settings
+from solweave.llm import contamination, language_model, packing, quality, repeats, simhash, token_files
 from solweave.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
@@ -63,3 +64,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack(read_table(spark, data_dir, "documents"), capacity=2048, end_id=0)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document under a model of six sevenths of
+    them, beside a plain unigram baseline."""
+    held_out = "crc32(cast(doc_id as string)) % 7 = 2"
+    found = language_model.score(read_table(spark, data_dir, "documents"), f"not ({held_out})")
+    return found.select("doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids, read the files back and
+    return where each document lies and a checksum of its ids."""
+    path = settings.run_folder(spark, "token-ids")
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), path, end_id=2)
+    return token_files.documents_in(token_files.read_tokens(spark, path))

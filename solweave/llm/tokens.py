@@ -126,6 +126,9 @@ class Slices:
         self.values = [np.zeros(0, np.uint32), *(v for o in others for v in o.values)]
         self.sizes = [np.zeros(empty, np.int64), *(v for o in others for v in o.sizes)]
 
+    def sizes_of(self) -> np.ndarray:
+        return np.concatenate(self.sizes)
+
     def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
         self.values.append(values)
         self.sizes.append(sizes)
