@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solweave import settings
-from solweave.llm import contamination, language_model, packing, quality, repeats, simhash, token_files
+from solweave.llm import (
+    chat, contamination, language_model, neighbours, packing, pages, quality, repeats, simhash, token_files,
+)
 from solweave.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
@@ -80,3 +82,26 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = settings.run_folder(spark, "token-ids")
     token_files.write_tokens(read_table(spark, data_dir, "documents"), path, end_id=2)
     return token_files.documents_in(token_files.read_tokens(spark, path))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0", k=10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and return digests of what is read back from the
+    result: the turns, and the text that counts towards the loss."""
+    done = chat.format_conversations(turns).select(
+        "conv_id", "valid", chat.formatted().alias("formatted"), chat.loss_text().alias("loss"))
+    back = done.withColumn("turns", chat.read_turns(F.col("formatted")))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"), "valid")
