@@ -32,7 +32,7 @@ from solweave.llm.working import stored
 
 ANCHOR_BYTES = 64
 #: Suffixes sorted at a time, unless one anchor has more.
-SORT_ROWS = 2_000_000
+SORT_ROWS = 300_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(17).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -204,16 +204,20 @@ def _cut_segments(batches):
 
 def _sort_anchors(batches, length):
     """Whole anchors at a time, as many as are sorted together."""
-    waiting, held = [], 0
+    waiting: list[pd.DataFrame] = []
     for pdf in batches:
-        waiting.append(pdf)
-        held += int((pdf["size"] - length + 1).sum())
-        if held >= SORT_ROWS:
-            pdf = pd.concat(waiting, ignore_index=True)
-            cut = int(np.searchsorted(pdf["anchor"].to_numpy(), pdf["anchor"].iloc[-1]))
-            yield repeated_spans(pdf.iloc[:cut], length)
-            waiting = [pdf.iloc[cut:]]
-            held = int((waiting[0]["size"] - length + 1).sum())
+        if waiting and pdf["anchor"].iloc[-1] == waiting[0]["anchor"].iloc[0]:
+            waiting.append(pdf)
+            continue
+        pdf = pd.concat([*waiting, pdf], ignore_index=True)
+        anchor, strings = pdf["anchor"].to_numpy(), (pdf["size"] - length + 1).to_numpy()
+        first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+        portion = (np.cumsum(strings) - strings)[first] // SORT_ROWS
+        cuts = first[np.flatnonzero(np.r_[True, portion[1:] != portion[:-1]])].tolist()
+        for start, end in zip(cuts, [*cuts[1:], first[-1]]):
+            if start < end:
+                yield repeated_spans(pdf.iloc[start:end], length)
+        waiting = [pdf.iloc[first[-1] :].copy()]
     if waiting:
         yield repeated_spans(pd.concat(waiting, ignore_index=True), length)
 

@@ -46,7 +46,8 @@ def made_up_texts(rng, length):
 
 
 @pytest.mark.parametrize("length,seed", [(40, 0), (40, 1), (100, 2), (7, 3)])
-def test_equals_marking_every_string(spark, length, seed):
+def test_equals_marking_every_string(spark, monkeypatch, length, seed):
+    monkeypatch.setattr(repeats, "SORT_ROWS", 500)
     texts = made_up_texts(np.random.default_rng(seed), length)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     got = {r.doc_id: r for r in repeats.without_repeats(docs, length).collect()}
