@@ -15,10 +15,25 @@ _INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,\d+\)|FLOAT|DOUBLE)$"
 
 
+# Follows the text in an array; text that closes the array early, or holds
+# more than one value, moves it from its place.
+_END = "\u241fend of document\u241f"
+
+
+def parse_json_text(text: Column) -> Column:
+    """VARIANT of a text that is one JSON value and nothing more; else null.
+
+    Spark's parser stops after the first value, so the text is parsed as the
+    first of two elements, and the second must be where it was put."""
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    whole = F.coalesce(F.try_variant_get(both, "$[1]", "string") == _END, F.lit(False))
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def parse_utf8_json(value: Column) -> Column:
     """VARIANT of a BINARY holding UTF-8 JSON text; null when the bytes are not
     valid UTF-8 or not valid JSON."""
-    return F.when(F.is_valid_utf8(value), F.try_parse_json(value.cast("string")))
+    return F.when(F.is_valid_utf8(value), parse_json_text(value.cast("string")))
 
 
 def is_object(v: Column) -> Column:

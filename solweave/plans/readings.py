@@ -167,7 +167,8 @@ def panel_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, data_dir: str, max_gap_s: int = 600) -> DataFrame:
     """Missed reports: steps between a panel's consecutive distinct times
-    longer than 1.5 periods and at most ``max_gap_s``."""
+    longer than 1.5 periods and at most ``max_gap_s``.  The period is compared
+    with a share of the step, so that no period is too long to compare."""
     readings = common.located(common.readings(spark, data_dir))
     steps = sequences.gaps(readings, PANEL)
     periods = panel_periods(spark, data_dir)
@@ -177,7 +178,7 @@ def reading_gaps(spark: SparkSession, data_dir: str, max_gap_s: int = 600) -> Da
     # round(d / p) - 1 with halves rounded up, in exact integer arithmetic
     num, den = d * 2 + p, p * 2
     missing = ((num - F.pmod(num, den)) / den).cast("bigint") - 1
-    return joined.where((d * 2 > p * 3) & (d <= int(max_gap_s) * 1000)).select(
+    return joined.where((d <= int(max_gap_s) * 1000) & (p <= F.expr("(2 * (gap_end_ms - gap_start_ms) - 1) div 3"))).select(
         *PANEL, "gap_start_ms", "gap_end_ms", missing.alias("missing_reports")
     )
 

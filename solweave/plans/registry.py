@@ -20,15 +20,10 @@ def panels_of(plants: DataFrame) -> DataFrame:
     """One row per panel of each valid line, ids ``"1"`` to ``"n"``; lines
     with zero or negative counts give none.  Conflicting lines for a plant
     each expand on their own."""
-    return plants.where(F.col("panel_number") >= 1).select(
-        "line_id",
-        "location_name",
-        "plant_id",
-        F.explode(F.transform(F.sequence(F.lit(1), F.col("panel_number")), lambda i: i.cast("string"))).alias(
-            "panel_id"
-        ),
-        "message_period_ms",
-    )
+    one = F.lit(1).cast("bigint")
+    numbered = series(plants, one, F.col("panel_number").cast("bigint"), one, "_panel")
+    return numbered.select(
+        "line_id", "location_name", "plant_id", F.col("_panel").cast("string").alias("panel_id"), "message_period_ms")
 
 
 def expand_panels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +120,7 @@ def unpolled_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     with their plant count and reading rows."""
     reg = common.registered_plants(spark, data_dir)
     plants = reg.groupBy("location_name").agg(F.count_distinct("plant_id").alias("plants"))
-    polled = common.observations(spark, data_dir).select("location_name")
+    polled = common.observations(spark, data_dir).select("location_name").distinct()
     unpolled = plants.join(polled, "location_name", "left_anti")
     counts = (
         common.readings(spark, data_dir)
@@ -148,7 +143,7 @@ def registration_flags(readings: DataFrame, plants: DataFrame) -> DataFrame:
         .groupBy(F.col("location_name").alias("_rloc"), F.col("plant_id").alias("_rplant"))
         .agg(F.max("panel_number").alias("_max_panels"))
     )
-    n = F.when(F.col("panel_id").rlike(r"^[1-9][0-9]{0,9}$"), F.col("panel_id").try_cast("bigint"))
+    n = F.when(F.col("panel_id").rlike(r"^[1-9][0-9]{0,9}\z"), F.col("panel_id").try_cast("bigint"))
     joined = readings.join(
         reg, (F.col("location") == F.col("_rloc")) & (F.col("plant_id") == F.col("_rplant")), "left"
     )

@@ -16,7 +16,7 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
 def _trim_blanks(c):
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def parse_plant_lines(lines: DataFrame) -> DataFrame:
@@ -26,15 +26,15 @@ def parse_plant_lines(lines: DataFrame) -> DataFrame:
     counts are valid), message_period_ms (above 0) and a null error; other
     lines carry nulls and the reason they were rejected.
     """
-    stripped = F.regexp_replace(F.col("line"), r"[\r\n \t]+$", "")
-    no_comma = F.regexp_replace(stripped, r",$", "")
+    stripped = F.regexp_replace(F.col("line"), r"[\r\n \t]+\z", "")
+    no_comma = F.regexp_replace(stripped, r",\z", "")
     parts = F.split(no_comma, ",", -1)
     loc = _trim_blanks(F.try_element_at(parts, F.lit(1)))
     plant = _trim_blanks(F.try_element_at(parts, F.lit(2)))
     panels_txt = _trim_blanks(F.try_element_at(parts, F.lit(3)))
     period_txt = _trim_blanks(F.try_element_at(parts, F.lit(4)))
-    panels = F.when(panels_txt.rlike(r"^-?[0-9]+$"), panels_txt.try_cast("int"))
-    period = F.when(period_txt.rlike(r"^[0-9]+$"), period_txt.try_cast("bigint"))
+    panels = F.when(panels_txt.rlike(r"^-?[0-9]+\z"), panels_txt.try_cast("int"))
+    period = F.when(period_txt.rlike(r"^[0-9]+\z"), period_txt.try_cast("bigint"))
 
     error = (
         F.when(F.size(parts) != 4, F.lit("expected 4 fields"))
