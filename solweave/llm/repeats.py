@@ -46,7 +46,7 @@ class Hashed:
     def __init__(self, raw: np.ndarray):
         self.raw = raw
         if len(Hashed._powers) <= len(raw):
-            n = 2 * len(raw) + 1
+            n = len(raw) * 5 // 4 + 1
             for name, base in (("_powers", _MULTIPLIER), ("_inverse", pow(_MULTIPLIER, -1, 2**64))):
                 steps = np.full(n, base, np.uint64)
                 steps[0] = 1
@@ -234,23 +234,26 @@ def repeated_spans(kinds: pd.DataFrame, length: int) -> pd.DataFrame:
     text = Hashed(np.frombuffer(raw, np.uint8))
     # Every start of a string, and its class: the anchor, and the distance to where that stands next.
     strings = size - length + 1
-    segment = np.repeat(np.arange(len(size)), strings)
-    start = np.arange(len(segment)) - np.repeat(np.cumsum(strings) - strings, strings) + base[segment]
-    anchor_bytes = min(ANCHOR_BYTES, length)
-    at = np.arange(len(raw) - anchor_bytes + 1)
-    owner = np.repeat(kinds["anchor"].to_numpy().view(np.uint64), size)[: len(at)]
-    places = np.flatnonzero(_scrambled(text.of(at, at + anchor_bytes)) == owner)
+    segment = np.repeat(np.arange(len(size), dtype=np.int32), strings)
+    start = (np.arange(len(segment)) + np.repeat(base - (np.cumsum(strings) - strings), strings)).astype(np.int32)
+    places = _anchor_places(text, kinds["anchor"].to_numpy().view(np.uint64), base, length)
     distance = places[np.searchsorted(places, start)] - start
-    anchor = np.cumsum(np.r_[0, np.diff(kinds["anchor"].to_numpy()) != 0])[segment]
+    anchor = np.cumsum(np.r_[0, np.diff(kinds["anchor"].to_numpy()) != 0], dtype=np.int32)[segment]
     order = np.lexsort((distance, anchor))
-    new = np.r_[True, (np.diff(distance[order]) != 0) | (np.diff(anchor[order]) != 0)]
-    suffixes = sort_suffixes(text, start[order], np.flatnonzero(new), length)
-    equal = ~new[1:]
-    equal[equal] = text.equal(suffixes[:-1][equal], suffixes[1:][equal], length)
-    pairs = np.flatnonzero(equal)
-    pairs = pairs[_same_bytes(raw, suffixes[pairs], suffixes[pairs + 1], length)]
+    new = np.r_[True, (np.diff(distance[order]) != 0) | (np.diff(anchor[order]) != 0), True]
+    del segment, distance, anchor
     repeated = np.zeros(len(raw) + 1, bool)
-    repeated[suffixes[pairs]] = repeated[suffixes[pairs + 1]] = True
+    first = np.flatnonzero(new)
+    cuts = first[np.r_[True, np.diff(first // SORT_ROWS) != 0]].tolist()
+    for low, high in zip(cuts, [*cuts[1:], len(order)]):  # whole classes, about SORT_ROWS at a time
+        if low == high:
+            continue
+        suffixes = sort_suffixes(text, start[order[low:high]].astype(np.int64), np.flatnonzero(new[low:high]), length)
+        equal = ~new[low + 1 : high]
+        equal[equal] = text.equal(suffixes[:-1][equal], suffixes[1:][equal], length)
+        pairs = np.flatnonzero(equal)
+        pairs = pairs[_same_bytes(raw, suffixes[pairs], suffixes[pairs + 1], length)]
+        repeated[suffixes[pairs]] = repeated[suffixes[pairs + 1]] = True
     for b, n, copies in zip(base, strings, kinds["copies"]):
         if copies > 1:
             repeated[b : b + n] = True
@@ -261,6 +264,16 @@ def repeated_spans(kinds: pd.DataFrame, length: int) -> pd.DataFrame:
     return out.assign(spans=spans)
 
 
+def _anchor_places(text: Hashed, anchors: np.ndarray, base: np.ndarray, length: int) -> np.ndarray:
+    """Where segments (from ``base`` on) hold their anchors, in bounded steps."""
+    width, found = min(ANCHOR_BYTES, length), []
+    for low in range(0, len(text.raw) - width + 1, SORT_ROWS):
+        at = np.arange(low, min(low + SORT_ROWS, len(text.raw) - width + 1))
+        own = anchors[np.searchsorted(base, at, "right") - 1]
+        found.append(at[_scrambled(text.of(at, at + width)) == own])
+    return np.concatenate(found).astype(np.int32)
+
+
 def sort_suffixes(text: Hashed, suffixes: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
     """``suffixes`` (starts in the text) sorted by their first ``length``
     bytes within each class; classes begin at the places ``first``.

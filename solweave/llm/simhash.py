@@ -21,13 +21,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solweave.llm.links import components
 from solweave.llm.working import stored
+from solweave.operators.components import moved_nodes
 
 SEED = 42
 #: Buckets above this size are searched outward from one member at a time.
 LARGE_BUCKET = 128
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 17
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -74,14 +74,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int, radius: int,
     """
     prints = stored(fingerprints(docs, shingle_words, doc_id, text), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    joined = components(links(nodes, radius))
+    joined = moved_nodes(links(nodes, radius))
     roots = nodes.join(joined, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(roots, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def links(nodes: DataFrame, radius: int) -> DataFrame:
-    """``(a, b)``: links that join all nodes (columns ``fingerprint`` and
+    """``(src, dst)``: links that join all nodes (columns ``fingerprint`` and
     ``node``) within ``radius`` bits; chains stand for groups, so a bucket of
     n members gives fewer than n links."""
     groups = np.array_split(np.arange(64), radius + 2)
@@ -91,7 +91,7 @@ def links(nodes: DataFrame, radius: int) -> DataFrame:
     dealt = nodes.select(F.explode(keys).alias("bucket"), "fingerprint", "node")
     # A bucket with one member has nothing to compare.
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(
-        lambda batches: _compare_buckets(batches, radius), "a long, b long")
+        lambda batches: _compare_buckets(batches, radius), "src long, dst long")
 
 
 def _compare_buckets(batches, radius):
@@ -125,7 +125,7 @@ def _bucket_links(pdf: pd.DataFrame, radius: int) -> pd.DataFrame:
         at = at[at + step < left[at]]
     a, b = (np.concatenate(x) for x in zip(*found))
     a, b = spanning_links(a, b, len(node))
-    return pd.DataFrame({"a": node[a], "b": node[b]})
+    return pd.DataFrame({"src": node[a], "dst": node[b]})
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

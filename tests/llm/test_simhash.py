@@ -58,11 +58,11 @@ def test_search_outward_finds_the_same_groups():
 
 
 def test_links_join_what_is_close(spark):
-    from solweave.llm.links import components
+    from solweave.operators.components import moved_nodes
 
     prints = list(dict.fromkeys(near_values(np.random.default_rng(8), 240)))
     rows = [(int(np.uint64(p).view(np.int64)), i) for i, p in enumerate(prints)]
-    found = components(simhash.links(spark.createDataFrame(rows, "fingerprint long, node long"), 4)).collect()
+    found = moved_nodes(simhash.links(spark.createDataFrame(rows, "fingerprint long, node long"), 4)).collect()
     label = dict.fromkeys(range(len(prints))) | {r.node: r.component for r in found}
     assert [i if c is None else c for i, c in label.items()] == plain_components(prints, 4)
 
