@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solweave.llm.tokens import TextEncoder, tokenizer_json
+from solweave.llm.tokens import TextEncoder, few_at_a_time, tokenizer_json
 from solweave.llm.working import stored
 
 #: Pieces packed in one task.
@@ -59,7 +59,7 @@ def cut(docs: DataFrame, capacity: int, end_id: int, tokenizer: str | None = Non
 
     def run(batches):
         encoder = TextEncoder(definition)
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             ids, lengths = encoder.encode(batch.column(1), end_id)
             counts = -(-lengths // capacity)
             piece = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)

@@ -119,6 +119,14 @@ class TextEncoder:
         return ids, lengths
 
 
+def few_at_a_time(batches, rows: int = 1000):
+    """The same rows in smaller batches: ids take several times the memory of
+    their text while they are looked up."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, rows):
+            yield batch.slice(k, rows)
+
+
 class Slices:
     """A growing list of number sequences, kept in a row."""
 
