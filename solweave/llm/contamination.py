@@ -14,7 +14,6 @@ for each block, so a large benchmark costs passes, not memory.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -38,10 +37,9 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORDS).split()
 
 
-class Window(NamedTuple):
-    words: tuple[bytes, ...]
-    offset: int  # of the rarest word
-    items: tuple[int, ...]  # positions in the list of item ids
+#: The words of a window, the offset of the rarest, and its items as positions in
+#: the list of item ids.  A plain tuple, which executors can read without this package.
+Window = tuple[tuple[bytes, ...], int, tuple[int, ...]]
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -91,7 +89,7 @@ def _windows(docs: DataFrame, items: list[tuple[str, str]], window: int) -> tupl
     by_word: dict[bytes, list[Window]] = defaultdict(list)
     for key, held in holders.items():
         offset = min(range(len(key)), key=lambda k: (counts.get(key[k], 0), key[k]))
-        by_word[key[offset]].append(Window(key, offset, tuple(sorted(held))))
+        by_word[key[offset]].append((key, offset, tuple(sorted(held))))
     return dict(by_word), ids
 
 
@@ -134,12 +132,12 @@ def occurrences(doc: list[bytes], by_word: dict[bytes, list[Window]]) -> tuple[i
     """Number of words, merged spans of occurring windows, and their items."""
     spans, held = [], set()
     for place in [k for k, w in enumerate(doc) if w in by_word]:
-        for known in by_word[doc[place]]:
-            start = place - known.offset
-            end = start + len(known.words)
-            if start >= 0 and end <= len(doc) and tuple(doc[start:end]) == known.words:
+        for wanted, offset, items in by_word[doc[place]]:
+            start = place - offset
+            end = start + len(wanted)
+            if start >= 0 and end <= len(doc) and tuple(doc[start:end]) == wanted:
                 spans.append((start, end))
-                held.update(known.items)
+                held.update(items)
     return len(doc), merged(spans), sorted(held)
 
 

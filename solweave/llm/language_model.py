@@ -128,7 +128,9 @@ def score(docs: DataFrame, training: str, order: int = 3) -> DataFrame:
         ngrams.append({(*grams[r.gram // frequent], r.gram % frequent): r.n for r in rows})
         grams = list(ngrams[-1])
         kept = [*kept, np.array([r.gram for r in rows], np.int64)]
-    model = spark.sparkContext.broadcast((build(counts, n, discount, ngrams), np.log10((counts + 1) / (n + v + 1))))
+    built = build(counts, n, discount, ngrams)
+    # In plain lists, which executors can read without this package.
+    model = spark.sparkContext.broadcast((built.arcs, built.failure, np.log10((counts + 1) / (n + v + 1))))
     parts = _walk(docs, shared, model).join(words, "word", "left")
     unseen = max(discount * v, 1) / max(n, 1)
     rare = F.when(F.col("n").isNull(), np.log10(unseen)).otherwise(F.log10((F.col("n") - discount) / max(n, 1)))
@@ -219,7 +221,8 @@ def _walk(docs: DataFrame, shared, model) -> DataFrame:
     ``word`` with a blank in it, which no word has."""
 
     def run(batches):
-        automaton, base = model.value
+        arcs, failure, base = model.value
+        automaton = Automaton(arcs, failure)
         for batch in batches:
             ids, sizes, words = _ids(batch.column(1), shared.value)
             ends = np.cumsum(sizes)
