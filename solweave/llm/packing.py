@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solweave.llm.tokens import TextEncoder, few_at_a_time, tokenizer_json
+from solweave.llm.tokens import encoder_of, few_at_a_time, shared_encoder
 from solweave.llm.working import stored
 
 #: Pieces packed in one task.
@@ -55,10 +55,10 @@ def pack(docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokenizer: str
 
 def cut(docs: DataFrame, capacity: int, end_id: int, tokenizer: str | None = None) -> DataFrame:
     """The pieces of every document, measured and check-summed."""
-    definition = tokenizer_json(tokenizer)
+    shared = shared_encoder(docs.sparkSession, tokenizer)
 
     def run(batches):
-        encoder = TextEncoder(definition)
+        encoder = encoder_of(shared)
         for batch in few_at_a_time(batches):
             ids, lengths = encoder.encode(batch.column(1), end_id)
             counts = -(-lengths // capacity)

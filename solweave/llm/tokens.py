@@ -16,6 +16,8 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Stands between words when many are encoded together; never cut or merged.
@@ -38,7 +40,7 @@ class TextEncoder:
     encoded as they are."""
 
     #: Words remembered at a time; past this the memory starts afresh.
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 500_000
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -119,7 +121,20 @@ class TextEncoder:
         return ids, lengths
 
 
-def few_at_a_time(batches, rows: int = 1000):
+def shared_encoder(spark: SparkSession, tokenizer: str | None = None) -> Broadcast:
+    """What ``encoder_of`` needs in tasks.  A broadcast value stays in a Python
+    worker from one task to the next, and so do the words learned with it."""
+    return spark.sparkContext.broadcast({"definition": tokenizer_json(tokenizer)})
+
+
+def encoder_of(shared: Broadcast) -> TextEncoder:
+    held = shared.value
+    if "encoder" not in held:
+        held["encoder"] = TextEncoder(held["definition"])
+    return held["encoder"]
+
+
+def few_at_a_time(batches, rows: int = 2000):
     """The same rows in smaller batches: ids take several times the memory of
     their text while they are looked up."""
     for batch in batches:
