@@ -4,6 +4,7 @@ vectorized pandas UDF, because Spark has no Unicode normalization."""
 
 from solweave.functions.timecols import (
     bucket_start,
+    day_number,
     epoch_ms,
     epoch_us,
     hour_start,
@@ -14,6 +15,7 @@ from solweave.functions.measures import is_valid_number, panel_power, valid_or_n
 
 __all__ = [
     "bucket_start",
+    "day_number",
     "epoch_ms",
     "epoch_us",
     "hour_start",

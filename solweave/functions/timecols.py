@@ -41,6 +41,11 @@ def utc_day(ts_ms) -> Column:
     return F.date_from_unix_date(F.floor(_col(ts_ms) / F.lit(MS_PER_DAY)).cast("int"))
 
 
+def day_number(ts_ms) -> Column:
+    """Whole UTC days since the epoch, also for times outside the calendar."""
+    return F.floor(_col(ts_ms) / F.lit(MS_PER_DAY))
+
+
 def hour_start(ts_ms) -> Column:
     """UTC start of the hour of an epoch-millisecond time, as a TIMESTAMP."""
     return window_start(ts_ms, MS_PER_HOUR)

@@ -1,46 +1,60 @@
 """Steps between consecutive event times of one entity (a panel, a place).
 
-Each entity's distinct times are ordered with a window partitioned by the
-entity.  An entity's history is bounded by time over its reporting period (a
-panel reports at most once a second), so no partition grows with the fleet;
-the fleet grows the number of partitions instead.  The input is shuffled once
-by entity and deduplicated inside that partitioning, then ordered.
+One place can hold most of a history, so times are ordered within each entity
+and day.  Days are then joined through their edges alone: the first and last
+time of a day, or its first and last session.  What is ordered over an
+entity's whole history is thus a row or two for each of its days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solweave.functions import day_number
 
-def distinct_steps(df: DataFrame, entity: list[str], ts: str = "ts_ms") -> DataFrame:
-    """``(entity..., prev_ms, ts_ms)`` for each pair of consecutive distinct
-    times of an entity (the first time has ``prev_ms`` null)."""
-    times = df.select(*entity, ts).repartition(*entity).dropDuplicates([*entity, ts])
-    order = Window.partitionBy(*entity).orderBy(ts)
-    return times.select(*entity, F.lag(ts).over(order).alias("prev_ms"), F.col(ts).alias("ts_ms"))
+
+def _daily_times(df: DataFrame, entity: list[str], ts: str) -> DataFrame:
+    """Distinct times as ``ts_ms`` with their ``_day``, shuffled once by entity and day."""
+    times = df.select(*entity, F.col(ts).alias("ts_ms"), day_number(ts).alias("_day"))
+    return times.repartition(*entity, "_day").dropDuplicates([*entity, "_day", "ts_ms"])
 
 
 def gaps(df: DataFrame, entity: list[str], ts: str = "ts_ms") -> DataFrame:
     """Consecutive distinct-time pairs as ``gap_start_ms``, ``gap_end_ms``."""
-    steps = distinct_steps(df, entity, ts).where(F.col("prev_ms").isNotNull())
-    return steps.select(*entity, F.col("prev_ms").alias("gap_start_ms"), F.col("ts_ms").alias("gap_end_ms"))
+    times = _daily_times(df, entity, ts)
+    within = times.withColumn("_before", F.lag("ts_ms").over(Window.partitionBy(*entity, "_day").orderBy("ts_ms")))
+    days = times.groupBy(*entity, "_day").agg(F.min("ts_ms").alias("ts_ms"), F.max("ts_ms").alias("_last"))
+    between = days.withColumn("_before", F.lag("_last").over(Window.partitionBy(*entity).orderBy("_day")))
+    steps = within.unionByName(between.drop("_last")).where("_before is not null")
+    return steps.select(*entity, F.col("_before").alias("gap_start_ms"), F.col("ts_ms").alias("gap_end_ms"))
 
 
 def sessions(df: DataFrame, entity: list[str], gap_ms: int, ts: str = "ts_ms") -> DataFrame:
     """Runs of an entity's distinct times with no step above ``gap_ms``:
     ``session_start_ms``, ``session_end_ms`` and ``reports`` (distinct times).
 
-    A session number is the running count of session starts; the sessions
-    are then an aggregation within the same partitioning, so no second
-    shuffle is needed.
-    """
-    steps = distinct_steps(df, entity, ts)
-    starts = F.col("prev_ms").isNull() | ((F.col("ts_ms") - F.col("prev_ms")) > gap_ms)
-    order = Window.partitionBy(*entity).orderBy("ts_ms").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = steps.withColumn("_session", F.sum(starts.cast("long")).over(order))
-    return numbered.groupBy(*entity, "_session").agg(
-        F.min("ts_ms").alias("session_start_ms"),
-        F.max("ts_ms").alias("session_end_ms"),
-        F.count(F.lit(1)).alias("reports"),
-    ).drop("_session")
+    Sessions are found within each day.  Only the first and the last of a day
+    can go on in another, so only these are joined across days."""
+    times = _daily_times(df, entity, ts).select(
+        *entity, "_day", F.col("ts_ms").alias("session_start_ms"), F.col("ts_ms").alias("session_end_ms"),
+        F.lit(1).cast("long").alias("reports"))
+    daily = _joined(times, [*entity, "_day"], gap_ms)
+    last = F.max("_session").over(Window.partitionBy(*entity, "_day"))
+    daily = daily.withColumn("_edge", (F.col("_session") == 1) | (F.col("_session") == last))
+    across = _joined(daily.where("_edge").drop("_session"), entity, gap_ms)
+    columns = [*entity, "session_start_ms", "session_end_ms", "reports"]
+    return daily.where("not _edge").select(*columns).unionByName(across.select(*columns))
+
+
+def _joined(parts: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
+    """Parts of sessions joined where no more than ``gap_ms`` lies between,
+    numbered from 1 within ``keys``."""
+    order = Window.partitionBy(*keys).orderBy("session_start_ms")
+    before: Column = F.lag("session_end_ms").over(order)
+    begins = before.isNull() | (F.col("session_start_ms") - before > gap_ms)
+    numbered = parts.withColumn("_begins", begins.cast("long")).withColumn(
+        "_session", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start_ms").alias("session_start_ms"), F.max("session_end_ms").alias("session_end_ms"),
+        F.sum("reports").alias("reports"))

@@ -17,7 +17,7 @@ from solweave import schemas
 from solweave.functions import bucket_start, utc_day
 from solweave.operators import enrich as E
 from solweave.operators.joins import null_safe_join
-from solweave.operators.upsert import overwrite_partitions, read_partitions, table_exists
+from solweave.operators.upsert import partitions_in, read_partitions, replace_partitions, table_exists
 
 
 def _keys(df: DataFrame, loc: str, pms: int) -> DataFrame:
@@ -55,16 +55,15 @@ def merge_enriched(
         "day", utc_day("ts_ms")
     )
     if table_exists(spark, table):
-        days = fresh.select("day").distinct()
-        held = read_partitions(spark, table, fresh.schema, days).select(*fresh.columns)
+        held = read_partitions(spark, table, partitions_in(r.select(utc_day("ts_ms").alias("day")), "day")).select(*fresh.columns)
         kept = null_safe_join(
             held.withColumn("_k_loc", F.col("location_name")).withColumn("_k_bucket", F.col("bucket_ms")),
             changed, ["_k_loc", "_k_bucket"], "left_anti",
         ).drop("_k_loc", "_k_bucket")
         fresh = kept.unionByName(fresh)
-    overwrite_partitions(fresh, table, ["day"])
+    replace_partitions(fresh, table, "day")
     return read_enriched(spark, table)
 
 
 def read_enriched(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*schemas.ENRICHED_COLUMNS)
+    return read_partitions(spark, table).select(*schemas.ENRICHED_COLUMNS)

@@ -11,7 +11,7 @@ from solweave.functions.names import fold_name
 from solweave.operators import sequences
 from solweave.operators.dedup import first_arrival
 from solweave.operators.joins import null_safe_join
-from solweave.operators.upsert import overwrite_partitions, read_partitions, table_exists
+from solweave.operators.upsert import partitions_in, read_partitions, replace_partitions, table_exists
 from solweave.plans import common
 from solweave.settings import table_path
 from solweave.sources import topics
@@ -178,19 +178,17 @@ def upsert_current_weather(spark: SparkSession, table: str, observations: DataFr
     a newer one, so merging slices in any order, or a slice twice, ends in
     the same table."""
     update = latest_per_place(observations).withColumn("_part", _bucket_of("location_name"))
-    schema = update.schema
     if table_exists(spark, table):
-        touched = update.select("_part").distinct()
-        current = read_partitions(spark, table, schema, touched).select(*update.columns)
+        current = read_partitions(spark, table, partitions_in(update, "_part")).select(*update.columns)
         update = latest_per_place(current.unionByName(update).drop("_part")).withColumn(
             "_part", _bucket_of("location_name")
         )
-    overwrite_partitions(update, table, ["_part"])
+    replace_partitions(update, table, "_part")
     return read_current_weather(spark, table)
 
 
 def read_current_weather(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*CURRENT_COLUMNS)
+    return read_partitions(spark, table).select(*CURRENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- polling

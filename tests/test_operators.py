@@ -7,8 +7,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from solweave import schemas
+from solweave.operators import sequences, upsert
 from solweave.operators.components import connected_components
 from solweave.operators.percentiles import nearest_rank
+from solweave.streaming.jobs import merge_first_arrivals
 
 
 def test_nearest_rank_equals_sorting(spark):
@@ -49,3 +52,52 @@ def test_components_equal_union_find(spark):
         spark.createDataFrame(edges, "src string, dst string"),
     ).collect()
     assert {r.node: r.component for r in got} == want
+
+
+def test_upserts_touch_their_own_partitions_only(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = lambda *r: spark.createDataFrame(list(r), "source string, n int")
+    read = lambda *only: sorted(map(tuple, upsert.read_partitions(spark, table, *only).select("source", "n").collect()), key=str)
+    assert not upsert.table_exists(spark, table)
+    upsert.replace_partitions(rows(("007", 1), ("b", 2), (None, 3)), table, "source")
+    upsert.replace_partitions(rows(("b", 4), ("b", 5)), table, "source")
+    upsert.replace_partitions(rows(), table, "source")
+    assert read() == [("007", 1), ("b", 4), ("b", 5), (None, 3)]
+    assert read(["007", None]) == [("007", 1), (None, 3)]
+    # An upsert may read what it replaces, and a day's update opens that day's files alone.
+    more = upsert.read_partitions(spark, table, ["b"])
+    assert all("source=b" in r[0] for r in more.select(F.input_file_name()).collect())
+    upsert.replace_partitions(more.withColumn("n", F.col("n") + 10), table, "source")
+    assert read() == [("007", 1), ("b", 14), ("b", 15), (None, 3)]
+
+
+def test_merging_readings_rewrites_only_their_days(spark, tmp_path):
+    table = str(tmp_path / "table")
+    day = 86_400_000
+
+    def readings(*rows):
+        fields = schemas.PANEL_READINGS.fieldNames()
+        made = [{"ts_ms": ts, "arrival_seq": seq, "panel_id": "1"} for ts, seq in rows]
+        return spark.createDataFrame([tuple(m.get(f) for f in fields) for m in made], schemas.PANEL_READINGS)
+
+    merge_first_arrivals(spark, table, readings((5, 1), (day, 2), (None, 3)))
+    merge_first_arrivals(spark, table, readings((day, 1), (day + 1, 4)))
+    held = upsert.read_partitions(spark, table).select("ts_ms", "arrival_seq").collect()
+    assert sorted(map(tuple, held), key=str) == [(5, 1), (day, 1), (day + 1, 4), (None, 3)]
+    commits = spark.read.parquet(f"{table}/commits").groupBy(upsert.VERSION).count().orderBy(upsert.VERSION).collect()
+    assert [r["count"] for r in commits] == [3, 1]
+
+
+def test_gaps_and_sessions_cross_midnight(spark):
+    rnd = random.Random(3)
+    hour, spread = 3_600_000, {"busy": 400, "quiet": 12, None: 5}
+    rows = [(p, rnd.randrange(-60, 240) * hour // 2) for p, n in spread.items() for _ in range(n)]
+    df = spark.createDataFrame([*rows, *rows[:20], ("busy", 2**62), ("once", 0)], "place string, ts_ms long")
+    want_gaps, want_sessions = [], []
+    for place in [*spread, "once"]:
+        times = sorted({r.ts_ms for r in df.collect() if r.place == place})
+        want_gaps += [(place, a, b) for a, b in zip(times, times[1:])]
+        starts = [k for k, t in enumerate(times) if not k or t - times[k - 1] > hour]
+        want_sessions += [(place, times[a], times[b - 1], b - a) for a, b in zip(starts, [*starts[1:], len(times)])]
+    assert sorted(map(tuple, sequences.gaps(df, ["place"]).collect()), key=str) == sorted(want_gaps, key=str)
+    assert sorted(map(tuple, sequences.sessions(df, ["place"], hour).collect()), key=str) == sorted(want_sessions, key=str)
