@@ -28,17 +28,22 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
     "small source span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Parts of a page that hold no main text, by tag and by words in class, id or role.
+#: Parts of a page that hold no main text, by tag and by class, id or role.  Names
+#: count as a whole: "has-sidebar" tells of a sidebar elsewhere.
 _ASIDE_TAGS = frozenset("nav header footer aside form button dialog menu head".split())
-_ASIDE_WORDS = frozenset(
+_ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "cookie cookies consent disqus footer header login masthead menu nav navbar navigation newsletter notice pager "
     "pagination popup promo promotion related search share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split())
+    "toolbar widget "
+    "comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation nav-links "
+    "nav-menu newsletter-signup related-articles related-posts search-form share-buttons sidebar-left sidebar-right "
+    "site-footer site-header site-nav site-navigation social-links social-share top-bar widget-area".split())
 _MAIN_TAGS = frozenset(["article", "main"])
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
-_WORD = re.compile(r"[a-z0-9]+")
+#: Tags that hold the main text and may be named after anything else on the page.
+_NEVER_NAMED = frozenset(["html", "body", "main", "article"])
+_ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 #: Characters under which a block can't be judged alone, and over which few stop words are enough.
 SHORT, LONG = 70, 200
@@ -48,8 +53,17 @@ FEW_STOP_WORDS, MANY_STOP_WORDS, MOSTLY_LINKS = 0.12, 0.2, 0.3
 def _aside(tag: str, attributes: str) -> bool:
     if tag in _ASIDE_TAGS:
         return True
-    named = " ".join(_NAMED.findall(attributes)).lower() if attributes else ""
-    return bool(named and not _ASIDE_WORDS.isdisjoint(_WORD.findall(named)) or attributes and _HIDDEN.search(attributes))
+    if not attributes or tag in ("html", "body"):
+        return False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name in ("class", "id", "role"):
+            if tag not in _NEVER_NAMED and not _ASIDE_NAMES.isdisjoint(value.replace("_", "-").split()):
+                return True
+        elif name == "hidden" and value != "until-found" or name == "aria-hidden" and value.strip() == "true" or (
+                name == "style" and _NOT_SHOWN.search(value)):
+            return True
+    return False
 
 
 def blocks(html: str) -> list[tuple[str, int, str]]:

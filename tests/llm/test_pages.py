@@ -22,6 +22,11 @@ LONG = "This is the story of the cat and the hat that it had on in the house by
      f"Short one.\n{LONG.strip()}\nThe end."),
     (f"<div class=sidebar><p>{LONG}</p></div><div>{LONG}</div><div>© 2024</div><div class=menu>x</div>",
      f"{LONG.strip()}\n© 2024"),
+    ("<html class=no-search><body class='has-sidebar no-banner' id=comments><article class=related>Text</article></body>", "Text"),
+    ("<div class='overflow-hidden page-with-menu' data-note='hidden'><article>Text</article></div>", "Text"),
+    ("<main><p>By <a href='/hidden-lake' title='a hidden lake'>the lake</a> we met</p></main>", "By the lake we met"),
+    ("<main>a<p hidden>b</p><p style='display: none'>c</p><p aria-hidden=true>d</p><p hidden=until-found>e</p>"
+     "<div class='wide site_footer'>f</div></main>", "a\ne"),
     ("<article>1 &lt; 2 &#39;x&#39; &copy;&nbsp;y", "1 < 2 'x' © y"),
 ])
 def test_main_text(html, text):
