@@ -48,6 +48,8 @@ _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 #: Characters under which a block can't be judged alone, and over which few stop words are enough.
 SHORT, LONG = 70, 200
 FEW_STOP_WORDS, MANY_STOP_WORDS, MOSTLY_LINKS = 0.12, 0.2, 0.3
+#: A page with a smaller share is in a language whose stop words are not listed.
+HARDLY_STOP_WORDS = 0.05
 
 
 def _aside(tag: str, attributes: str) -> bool:
@@ -115,17 +117,22 @@ def blocks(html: str) -> list[tuple[str, int, str]]:
     return found
 
 
-def judge(text: str, linked: int, place: str) -> bool | None:
-    """Whether a block is main text; None if it is too short to tell."""
+def _stop_words(text: str) -> float:
+    """The share of stop words."""
+    words = text.lower().encode().split()
+    return sum(w.strip(b".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+
+def judge(text: str, linked: int, place: str, listed: bool = True) -> bool | None:
+    """Whether a block is main text; None if it is too short to tell.  Unless
+    its language is ``listed``, stop words tell nothing."""
     if place:
         return place == "main"
     if linked > MOSTLY_LINKS * len(text):
         return False
     if len(text) < SHORT:
         return None
-    words = text.lower().encode().split()
-    stop = sum(w.strip(b".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    return stop >= (FEW_STOP_WORDS if len(text) >= LONG else MANY_STOP_WORDS)
+    return not listed or _stop_words(text) >= (FEW_STOP_WORDS if len(text) >= LONG else MANY_STOP_WORDS)
 
 
 def main_text(html: str | None) -> str:
@@ -133,6 +140,8 @@ def main_text(html: str | None) -> str:
     a null page.  White space within a block becomes one blank."""
     found = blocks(html or "")
     labels = [judge(*b) for b in found]
+    if any(own is False and not b[2] for own, b in zip(labels, found)) and _stop_words(" ".join(b[0] for b in found)) < HARDLY_STOP_WORDS:
+        labels = [judge(*b, listed=False) for b in found]
     before, label, since = [], None, 0
     for own in labels:  # nearest decided block above, and how far
         label, since = (own, 0) if own is not None else (label, since + 1)

@@ -9,6 +9,8 @@ import pytest
 from solweave.llm.pages import extract, main_text
 
 LONG = "This is the story of the cat and the hat that it had on in the house by the sea. " * 3
+RUSSIAN = "Старый дом стоял на берегу реки, и каждое утро рыбаки проходили мимо него к своим лодкам."
+CHINESE = "老房子坐落在河边，每天早晨渔夫们都从它旁边走过，去他们的小船那里。" * 3
 
 
 @pytest.mark.parametrize("html,text", [
@@ -27,6 +29,8 @@ LONG = "This is the story of the cat and the hat that it had on in the house by
     ("<main><p>By <a href='/hidden-lake' title='a hidden lake'>the lake</a> we met</p></main>", "By the lake we met"),
     ("<main>a<p hidden>b</p><p style='display: none'>c</p><p aria-hidden=true>d</p><p hidden=until-found>e</p>"
      "<div class='wide site_footer'>f</div></main>", "a\ne"),
+    (f"<div><a href=x>{RUSSIAN}</a></div><div>{RUSSIAN}</div><div class=menu>{RUSSIAN}</div>", RUSSIAN),
+    (f"<div><p>{CHINESE}</p></div>", CHINESE),
     ("<article>1 &lt; 2 &#39;x&#39; &copy;&nbsp;y", "1 < 2 'x' © y"),
 ])
 def test_main_text(html, text):
