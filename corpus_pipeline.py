@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before it kept and returns them in
 the same columns; the last returns their places in the packed sequences.  A
 stage's result is written as Parquet and read again by the next, so a lost
-executor never costs more than one stage.
+executor never costs more than one stage.  Stages tell rows apart by keys of
+their own, so documents without an id or with a repeated one are kept apart.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from solweave.llm import contamination, packing, quality, repeats, simhash
 from solweave.llm.queries import CONTAMINATED, QUALITY_THRESHOLD, labelled_documents
-from solweave.llm.working import stored
+from solweave.llm.working import stored, with_row_keys
 from solweave.sources.tables import read_table
 
 
@@ -23,23 +24,32 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    copies = simhash.near_duplicates(docs, shingle_words=4, radius=4).where("doc_id != component_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Of each group of near-duplicates, keep one row: that with the smallest id."""
+    rows = with_row_keys(docs)
+    groups = simhash.near_duplicates(rows, shingle_words=4, radius=4, doc_id="row_key").select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 400 bytes or more that occur more than once.  A
     character of which only some bytes remain becomes U+FFFD and goes too."""
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    kept = repeats.without_repeats(docs, 400).select("doc_id", text.alias("text"))
-    return docs.drop("text").join(kept, "doc_id").withColumn("n_chars", F.length("text")).select(*docs.columns)
+    rows = with_row_keys(docs)
+    kept = repeats.without_repeats(rows.select(F.col("row_key").alias("doc_id"), "text"), 400).select(
+        F.col("doc_id").alias("row_key"), text.alias("text"))
+    return rows.drop("text").join(kept, "row_key").withColumn("n_chars", F.length("text")).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold too much benchmark text."""
-    found = contamination.contamination(docs, read_table(spark, data_dir, "benchmark"), window=13)
-    return docs.join(found.withColumn("n_hit", contamination.hit_words()).where(CONTAMINATED), "doc_id", "left_anti")
+    rows = with_row_keys(docs)
+    found = contamination.contamination(
+        rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"), window=13)
+    bad = found.withColumn("n_hit", contamination.hit_words()).where(CONTAMINATED).select(F.col("doc_id").alias("row_key"))
+    return rows.join(bad, "row_key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from solweave import settings
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read
     back: later steps start from files every executor can read, so a lost
     executor costs no recomputation of what came before."""
     path = settings.run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` with a column ``row_key`` that is unique whatever the rows hold.
+    Stored, so that every later read sees the same keys."""
+    return stored(df.withColumn("row_key", F.monotonically_increasing_id()), "rows", compression="zstd")

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -18,3 +19,20 @@ def test_stages(spark):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, d)
     assert packed.select("doc_id").distinct().count() == last
     assert docs.where(F.col("text").contains("�")).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_repeated_one(spark):
+    """Made-up texts of random words, long enough to be cut if seen twice."""
+    rng = np.random.default_rng(5)
+    a, b, c, d = (" ".join(f"w{k}" for k in rng.integers(0, 10**6, 120)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (2, d), (3, d), (2, c + " more")]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "").checkpoint()
+    assert sorted((r.doc_id or 0, r.text) for r in once.collect()) == sorted([(1, a), (0, b), (2, d), (2, c + " more")])
+    cut = corpus_pipeline.cut_repeated_passages(spark, once, "")
+    assert sorted((r.doc_id or 0, r.text) for r in cut.collect()) == sorted((r.doc_id or 0, r.text) for r in once.collect())
+    whole = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    item = spark.read.parquet(f"{whole}/benchmark.parquet").where("length(text) > 100").first().text
+    mixed = docs.limit(0).union(spark.createDataFrame([(None, item, "en", "x", 1), (None, a, "en", "x", 1), (4, item, "en", "x", 1), (4, b, "en", "x", 1)], docs.schema))
+    assert sorted(r.text for r in corpus_pipeline.drop_contaminated(spark, mixed, whole).collect()) == sorted([a, b])
