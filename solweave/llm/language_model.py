@@ -1,146 +1,85 @@
 """Scoring texts with an n-gram language model as a weighted automaton.
 
-The model backs off: an n-gram that was seen often has its own probability,
-any other falls back to a shorter context at a price.  Contexts are states,
-n-grams are arcs, and each state has a failure arc to its longest shorter
-context; one walk from left to right carries the state and adds up log
-probabilities.
-
-What the automaton holds is bounded by shares of the corpus, not by its size:
-at most ``1 / WORD_SHARE`` words and ``1 / NGRAM_SHARE`` n-grams of each order
-can be that frequent.  The many rare words are never broadcast: they always
-lead back to the start state, so their probabilities, taken from exact counts
-over the whole corpus, are joined to the documents and added.
+The model backs off: contexts are states, n-grams seen in training are arcs,
+and each state has a failure arc to the context without its first word.  A
+context seen ``t`` times leaves the share ``b / (t + b)`` to the shorter one,
+where ``b`` is a fixed weight in :data:`BACKOFF`; that share is the price of
+its failure arc, and part of the probability of each arc.  So all weights
+follow from counts, and every n-gram counts, however rare and however large the
+corpus.
+
+The automaton grows with the corpus and is never held in one place:
+
+* documents are put together in chunks, and each chunk asks for the distinct
+  n-grams that its documents walk over, and says how often training has them;
+* n-grams are dealt by their hashes into parts of bounded size, where the
+  counts of all chunks are added up and sent back;
+* each chunk walks its documents, all tokens at once.
+
+N-grams are told apart by 55 bits of their hashes.  Among ten billion, one in
+three million shares its count with another.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solweave.llm.working import stored
 
-#: Words and n-grams at least this frequent among all tokens are in the automaton.
-WORD_SHARE = 1e-6
-NGRAM_SHARE = 1e-5
+#: What the shorter context weighs against the times a context of one, two, ... words was seen.
+BACKOFF = (100.0, 20.0)
+#: Bytes of text in a chunk, and for each part of the n-grams.
+CHUNK_BYTES = 6_000_000
+PART_BYTES = 8_000_000
 END = ""  # the token after each text; words are never empty
 
-
-@dataclass
-class Automaton:
-    """State 0 is the empty context."""
-
-    arcs: list[dict[int, tuple[float, int]]] = field(default_factory=lambda: [{}])
-    failure: list[tuple[float, int]] = field(default_factory=lambda: [(0.0, 0)])
-
-    def walk(self, tokens: list[int]) -> float:
-        """Log10 probability of the tokens.  A rare word (-1) costs the way
-        back to the start state here and its own probability elsewhere."""
-        total, state, arcs, failure = 0.0, 0, self.arcs, self.failure
-        for token in tokens:
-            arc = arcs[state].get(token)
-            while arc is None and state:
-                price, state = failure[state]
-                total += price
-                arc = arcs[state].get(token)
-            if arc is not None:
-                total += arc[0]
-                state = arc[1]
-        return total
-
-
-def build(word_counts: np.ndarray, n_tokens: int, discount: float, ngrams: list[dict[tuple[int, ...], int]]) -> Automaton:
-    """The automaton of words (by id, with their counts) and n-grams.
-
-    Each count gives up ``discount``; what a context gives up is spread over
-    all tokens it does not list, in proportion to the shorter context."""
-    counts = {(k,): int(n) for k, n in enumerate(word_counts)}
-    for order in ngrams:
-        counts |= order
-    followers: dict[tuple, list[int]] = {(): list(range(len(word_counts)))}
-    for gram in counts:
-        if len(gram) > 1:
-            followers.setdefault(gram[:-1], []).append(gram[-1])
-    state = {context: k for k, context in enumerate(sorted(followers, key=lambda c: (len(c), c)))}
-    listed: dict[tuple, float] = {}
-    price: dict[tuple, float] = {(): 1.0}
-
-    def shorter(context):
-        context = context[1:]
-        while context not in state:
-            context = context[1:]
-        return context
-
-    def probability(context, token):
-        scale = 1.0
-        while (*context, token) not in listed:
-            scale *= price[context]
-            context = shorter(context)
-        return scale * listed[(*context, token)]
-
-    found = Automaton([{} for _ in state], [(0.0, 0)] * len(state))
-    for context, k in state.items():
-        total = counts[context] if context else n_tokens
-        tokens = followers[context]
-        for token in tokens:
-            listed[(*context, token)] = (counts[(*context, token)] - discount) / total
-        if context:
-            rest = 1 - sum(listed[(*context, t)] for t in tokens)
-            below = 1 - sum(probability(shorter(context), t) for t in tokens)
-            price[context] = max(rest, 1e-9) / max(below, 1e-9)
-            found.failure[k] = (float(np.log10(price[context])), state[shorter(context)])
-        for token in tokens:
-            after = (*context, token)
-            found.arcs[k][token] = (float(np.log10(listed[after])), state[after if after in state else shorter(after)])
-    return found
+_KEY_BYTES = 7
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def score(docs: DataFrame, training: str, order: int = 3) -> DataFrame:
     """Score every document with a model of the documents that meet the SQL
     condition ``training``.
 
-    Returns ``(doc_id, n_tokens, n_known, train_tokens, base_score, score)``.
-    Tokens are words (white space between, A-Z in lower case) and one end;
-    null counts as empty.  ``base_score`` is the add-one unigram log10
-    probability.  ``score`` is the model's; words never seen in training are
-    one token to both.  Rows that share a ``doc_id`` are scored as one.
+    Returns ``(doc_id, n_tokens, n_known, train_tokens, base_score, score)``
+    for each row.  Tokens are words (white space between, A-Z in lower case)
+    and one end; null counts as empty.  ``base_score`` is the add-one unigram
+    log10 probability.  ``score`` is the model's; words never seen in training
+    are one token to both.
     """
-    spark = docs.sparkSession
-    seen = docs.where(training).select("text")
-    words = stored(_count_words(seen), "words")
-    n, v, once, twice = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.expr("n = 1")), F.count_if(F.expr("n = 2"))).first()
+    chunks = stored(_chunks(docs, training).withColumn("chunk", F.monotonically_increasing_id()), "chunks")
+    size = chunks.agg(F.sum("size")).first()[0] or 0
+    asked = chunks.select("chunk", "docs").mapInArrow(
+        lambda batches: _ask(batches, order, size // PART_BYTES + 1), "chunk long, part long, grams binary, counts binary")
+    answers = stored(asked.groupBy("part").applyInArrow(
+        _add_up, "chunk long, part long, counts binary, n long, words long, once long, twice long"), "ngrams")
+    totals = tuple(x or 0 for x in answers.agg(*(F.sum(c) for c in ("n", "words", "once", "twice"))).first())
+    return chunks.select("chunk", "docs").groupBy("chunk").cogroup(
+        answers.select("chunk", "part", "counts").groupBy("chunk")).applyInArrow(
+        lambda chunk, counts: _walk(chunk, counts, order, totals),
+        "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def probabilities(counts: list[np.ndarray], place: np.ndarray, totals: tuple[int, int, int, int]) -> np.ndarray:
+    """The probability of each token after those before it in its text.
+
+    ``counts`` has, for one word, two words and so on, how often training has
+    the n-gram that ends at each token; ``place`` is the token's place in its
+    text.  ``totals`` are the tokens and distinct words of training, and the
+    words seen once and twice, which tell what to leave to unseen words."""
+    n, words, once, twice = totals
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    head = words.where(F.col("n") >= n * WORD_SHARE).orderBy(F.desc("n"), "word").collect()  # at most 1 / WORD_SHARE
-    counts = np.array([r.n for r in head], np.int64)
-    shared = spark.sparkContext.broadcast({r.word: k for k, r in enumerate(head)})
-    frequent = int((counts >= n * NGRAM_SHARE).sum())
-    kept: list[np.ndarray] = []
-    ngrams = []
-    grams = [(k,) for k in range(frequent)]
-    for _ in range(2, order + 1):
-        rows = _count_ngrams(seen, shared, frequent, kept).where(F.col("n") >= n * NGRAM_SHARE).orderBy("gram").collect()
-        ngrams.append({(*grams[r.gram // frequent], r.gram % frequent): r.n for r in rows})
-        grams = list(ngrams[-1])
-        kept = [*kept, np.array([r.gram for r in rows], np.int64)]
-    built = build(counts, n, discount, ngrams)
-    # In plain lists, which executors can read without this package.
-    model = spark.sparkContext.broadcast((built.arcs, built.failure, np.log10((counts + 1) / (n + v + 1))))
-    parts = _walk(docs, shared, model).join(words, "word", "left")
-    unseen = max(discount * v, 1) / max(n, 1)
-    rare = F.when(F.col("n").isNull(), np.log10(unseen)).otherwise(F.log10((F.col("n") - discount) / max(n, 1)))
-    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(n + v + 1)))
-    return parts.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + F.col("times") * base).alias("base_score"),
-        F.sum(F.col("score") + F.col("times") * rare).alias("score"))
+    found = np.where(counts[0] > 0, counts[0] - discount, max(discount * words, 1)) / max(n, 1)
+    for k in range(1, len(counts)):
+        weight = BACKOFF[min(k, len(BACKOFF)) - 1]
+        context = np.r_[0, counts[k - 1][:-1]]
+        found = np.where(place >= k, (counts[k] + weight * found) / (context + weight), found)
+    return found
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -153,98 +92,126 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(true), np.diff(upto[offsets])
 
 
-def _count_words(texts: DataFrame) -> DataFrame:
+def _chunks(docs: DataFrame, training: str) -> DataFrame:
+    """Documents packed together, about ``CHUNK_BYTES`` of text in a row."""
+
     def run(batches):
         for batch in batches:
-            found = _tokens(batch.column(0))[0].value_counts()
-            word, n = found.field(0).cast(pa.string()), found.field(1)
-            yield pa.RecordBatch.from_arrays([word, n], ["word", "n"])
-            yield pa.RecordBatch.from_pydict({"word": [END], "n": pa.array([len(batch)], pa.int64())})
-
-    return texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _ids(texts: pa.Array, head: dict[str, int]) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
-    """Token ids of all texts in a row with an end after each, -1 for words
-    outside ``head``; tokens of each text; and the words."""
+            sizes = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy().astype(np.int64)
+            chunk = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
+            cuts = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1], True]).tolist() if len(chunk) else []
+            for start, end in zip(cuts, cuts[1:]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(batch.slice(start, end - start))
+                yield pa.RecordBatch.from_pydict({
+                    "size": pa.array([int(sizes[start:end].sum())]), "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.expr(training), F.lit(False)).alias("trains"), "text")
+    return kept.mapInArrow(run, "size long, docs binary")
+
+
+def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """For one word, two words and so on, the keys of the n-grams that end at
+    each token; each token's place in its text; and the tokens of each text.
+    Only keys of single words are odd."""
     words, sizes = _tokens(texts)
     words = words.dictionary_encode()
-    ids = np.array([head.get(w, -1) for w in words.dictionary.to_pylist()], np.int64)
-    ids = ids[words.indices.to_numpy()] if len(words) else ids
-    return np.insert(ids, np.cumsum(sizes), head.get(END, -1)), sizes + 1, words
-
-
-def _count_ngrams(texts: DataFrame, shared, frequent: int, kept: list[np.ndarray]) -> DataFrame:
-    """``(gram, n)`` for n-grams one longer than those in ``kept``.  A gram is
-    the place of all but its last word among the shorter grams, times
-    ``frequent``, plus its last word.  Both of its shorter grams must be kept:
-    otherwise it can't be frequent itself."""
-
-    def places(ids):
-        """For each token, the place of the longest counted gram that ends there."""
-        at = np.where(ids < frequent, ids, -1)
-        for grams in kept:
-            whole = (at[:-1] >= 0) & (ids[1:] >= 0) & (ids[1:] < frequent) & (at[1:] >= 0)
-            key = np.where(whole, at[:-1] * frequent + ids[1:], -1)
-            place = np.searchsorted(grams, key)
-            known = grams[np.minimum(place, len(grams) - 1)] == key if len(grams) else np.zeros(len(key), bool)
-            at = np.r_[-1, np.where(known, place, -1)]
-        return at
-
-    def run(batches):
-        total = np.zeros((2, 0), np.int64)
-        for batch in batches:
-            ids, sizes, _ = _ids(batch.column(0), shared.value)
-            # A gap between texts, so that no gram spans two.
-            ids = np.insert(ids, np.cumsum(sizes), -1)
-            at = places(ids)
-            good = (at[:-1] >= 0) & (at[1:] >= 0)
-            found = np.unique(at[:-1][good] * frequent + ids[1:][good], return_counts=True)
-            total = np.concatenate([total, found], axis=1)
-            if total.shape[1] > 4_000_000:
-                yield _summed(total)
-                total = total[:, :0]
-        yield _summed(total)
-
-    return texts.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _summed(total: np.ndarray) -> pa.RecordBatch:
-    grams, place = np.unique(total[0], return_inverse=True)
-    n = np.bincount(place, total[1], len(grams)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
-
-
-def _walk(docs: DataFrame, shared, model) -> DataFrame:
-    """For each document a row with what the automaton knows, and a row for
-    each rare word with the times it stands there.  The first kind has a
-    ``word`` with a blank in it, which no word has."""
-
-    def run(batches):
-        arcs, failure, base = model.value
-        automaton = Automaton(arcs, failure)
-        for batch in batches:
-            ids, sizes, words = _ids(batch.column(1), shared.value)
-            ends = np.cumsum(sizes)
-            doc = np.repeat(np.arange(len(sizes)), sizes)
-            common = ids >= 0
-            tokens = ids.tolist()
-            scores = [automaton.walk(tokens[e - n : e]) for e, n in zip(ends.tolist(), sizes.tolist())]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pc.binary_join_element_wise(" ", batch.column(0).cast(pa.string()).fill_null(""), ""),
-                pa.array(sizes), pa.array(np.bincount(doc[common], minlength=len(sizes))),
-                pa.array(np.bincount(doc[common], base[ids[common]], len(sizes)).astype(float)), pa.array(scores, pa.float64()),
-                pa.array(np.zeros(len(sizes), np.int64))], _PART_NAMES)
-            word_at = np.insert(words.indices.to_numpy().astype(np.int64), np.cumsum(sizes - 1), len(words.dictionary))
-            rare, times = np.unique(np.stack([doc[~common], word_at[~common]]), axis=1, return_counts=True)
-            zero = np.zeros(len(times))
-            spelled = pa.concat_arrays([words.dictionary.cast(pa.string()), pa.array([END])])
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(rare[0])), spelled.take(pa.array(rare[1])), pa.array(zero.astype(np.int64)),
-                pa.array(zero.astype(np.int64)), pa.array(zero), pa.array(zero), pa.array(times)], _PART_NAMES)
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, _PARTS)
-
-
-_PARTS = "doc_id long, word string, n_tokens long, n_known long, base double, score double, times long"
-_PART_NAMES = [part.split()[0] for part in _PARTS.split(", ")]
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in [*words.dictionary.to_pylist(), END]], np.uint64)
+    token = hashes[np.insert(words.indices.to_numpy().astype(np.int64), np.cumsum(sizes), len(hashes) - 1)]
+    sizes = sizes + 1
+    place = np.arange(len(token)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    drop, odd = np.uint64(64 - 8 * _KEY_BYTES), np.uint64(1)
+    gram, keys = token, [token >> drop | odd]
+    for _ in range(1, order):
+        gram = np.r_[token[:1], (gram[:-1] ^ gram[:-1] >> np.uint64(29)) * _MULTIPLIER + token[1:]]
+        gram = (gram ^ gram >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        gram ^= gram >> np.uint64(32)
+        keys.append(gram >> drop & ~odd)
+    return keys, place, sizes
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and where each key stands among them.
+
+    Sorting numbers is much faster than sorting places by them, so each place
+    is put into the lowest bits of its key; the few keys that differ in these
+    bits only are set right afterwards."""
+    bits = np.uint64(len(keys).bit_length())
+    top = keys << np.uint64(64 - 8 * _KEY_BYTES) >> bits << bits
+    order = (np.sort(top | np.arange(len(keys), dtype=np.uint64)) & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
+    ascending = keys[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        again = np.argsort(ascending, kind="stable")
+        order, ascending = order[again], ascending[again]
+    new = np.r_[True, ascending[1:] != ascending[:-1]][: len(keys)]
+    at = np.empty(len(keys), np.int64)
+    at[order] = np.cumsum(new) - 1
+    return ascending[new], at
+
+
+def _inside(values: list[np.ndarray], place: np.ndarray) -> np.ndarray:
+    """Values of the n-grams that lie within one text, one length after the other."""
+    return np.concatenate([x[place >= k] for k, x in enumerate(values)])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers, compressed with all first bytes first; before that, their size."""
+    raw = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    raw = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _ask(batches, order: int, parts: int):
+    edges = np.array([(k << 8 * _KEY_BYTES) // parts for k in range(1, parts)], np.uint64)
+    for batch in batches:
+        for chunk, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            docs = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+            keys, place, sizes = _ngrams(docs.column(2), order)
+            trains = np.repeat(docs.column(1).to_numpy(zero_copy_only=False), sizes)
+            grams, at = _distinct(_inside(keys, place))
+            counts = np.bincount(at, _inside([trains] * order, place), len(grams))
+            cuts = np.r_[0, np.searchsorted(grams, edges), len(grams)].tolist()
+            rows = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield pa.RecordBatch.from_pydict({
+                "chunk": pa.array([chunk] * len(rows), pa.int64()), "part": pa.array([k for k, _, _ in rows], pa.int64()),
+                "grams": pa.array([_packed(np.diff(grams[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()),
+                "counts": pa.array([_packed(counts[a:b]) for _, a, b in rows], pa.binary())})
+
+
+def _add_up(part: pa.Table) -> pa.Table:
+    """The counts of one part's n-grams over all chunks, for each chunk in the
+    order in which it asked.  The first row has the part's totals of words."""
+    asked = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in part["grams"].to_pylist()]
+    grams, at = _distinct(np.concatenate(asked))
+    counts = np.bincount(at, np.concatenate([_unpacked(x) for x in part["counts"].to_pylist()]), len(grams)).astype(np.int64)
+    words = counts[grams & np.uint64(1) == 1]
+    totals = {"n": words.sum(), "words": (words > 0).sum(), "once": (words == 1).sum(), "twice": (words == 2).sum()}
+    ends = np.cumsum([len(x) for x in asked]).tolist()
+    return pa.table({
+        "chunk": part["chunk"], "part": part["part"],
+        "counts": pa.array([_packed(counts[at[a:b]]) for a, b in zip([0, *ends], ends)], pa.binary()),
+        **{name: pa.array([int(x)] + [0] * (len(ends) - 1), pa.int64()) for name, x in totals.items()}})
+
+
+def _walk(chunk: pa.Table, answers: pa.Table, order: int, totals: tuple[int, int, int, int]) -> pa.Table:
+    docs = pa.ipc.open_stream(chunk["docs"][0].as_buffer()).read_next_batch()
+    keys, place, sizes = _ngrams(docs.column(2), order)
+    known = np.concatenate([_unpacked(x) for x in answers.sort_by("part")["counts"].to_pylist()]).astype(np.int64)
+    found = known[_distinct(_inside(keys, place))[1]]
+    counts = []
+    for k in range(order):
+        own = np.zeros(len(place), np.int64)
+        inside = place >= k
+        own[inside], found = found[: inside.sum()], found[inside.sum() :]
+        counts.append(own)
+    starts = np.cumsum(sizes) - sizes
+    base = np.log10((counts[0] + 1) / (totals[0] + totals[1] + 1))
+    return pa.table({
+        "doc_id": docs.column(0), "n_tokens": pa.array(sizes), "n_known": pa.array(np.add.reduceat((counts[0] > 0).astype(np.int64), starts)),
+        "train_tokens": pa.array(np.full(len(sizes), totals[0], np.int64)), "base_score": pa.array(np.add.reduceat(base, starts)),
+        "score": pa.array(np.add.reduceat(np.log10(probabilities(counts, place, totals)), starts))})

@@ -11,19 +11,25 @@ from pyspark.sql import functions as F
 from solweave.llm import language_model as lm
 
 
+def counted(texts, order=3):
+    """How often each n-gram stands in lists of tokens, and the totals of words."""
+    grams = Counter(tuple(t[i : i + k]) for t in texts for k in range(1, order + 1) for i in range(len(t) - k + 1))
+    words = [c for g, c in grams.items() if len(g) == 1]
+    return grams, (sum(words), len(words), words.count(1), words.count(2))
+
+
+def plain(text, grams, totals, order=3):
+    """The probability of each token of a text."""
+    counts = [np.array([grams[tuple(text[i - k : i + 1])] if i >= k else 0 for i in range(len(text))]) for k in range(order)]
+    return lm.probabilities(counts, np.arange(len(text)), totals)
+
+
 def test_probabilities_after_any_context_sum_to_one():
     rng = np.random.default_rng(1)
-    text = rng.choice(6, 4000, p=[0.4, 0.2, 0.2, 0.1, 0.05, 0.05]).tolist()
-    count = lambda n: Counter(zip(*(text[k:] for k in range(n))))
-    words = np.array([count(1)[(k,)] for k in range(6)])
-    pairs = {g: c for g, c in count(2).items() if c > 100}
-    triples = {g: c for g, c in count(3).items() if c > 60 and g[:2] in pairs and g[1:] in pairs}
-    model = lm.build(words, len(text), 0.5, [pairs, triples])
-    rare = 0.5 * 6 / len(text)  # what the start state leaves to unseen words
-    for context in ([], [0], [5], [0, 0], [1, 0], [0, 1, 2], [4, 5]):
-        before = model.walk(context)
-        total = sum(10 ** (model.walk([*context, k]) - before) for k in range(6))
-        total += rare * 10 ** (model.walk([*context, -1]) - before)
+    text = [*rng.choice(6, 4000, p=[0.4, 0.2, 0.2, 0.1, 0.05, 0.05]).tolist(), lm.END]
+    grams, totals = counted([text])
+    for context in ([], [0], [5], [0, 0], [1, 0], [0, 1, 2], [4, 5], [9, 0], [0, 9]):
+        total = sum(plain([*context, k], grams, totals)[-1] for k in [*range(6), lm.END, "unseen"])
         assert total == pytest.approx(1, abs=1e-6)
 
 
@@ -42,16 +48,28 @@ def test_counts_and_base_score(spark):
     assert lm.score(docs.limit(0), "true").count() == 0
 
 
-def test_rare_words_are_joined(spark, monkeypatch):
-    """The same counts with most words outside the automaton."""
-    docs = spark.createDataFrame([(i, f"the w{i % 7} cat w{i % 3} the") for i in range(40)], "doc_id long, text string")
-    whole = {r.doc_id: r for r in lm.score(docs, "doc_id % 4 != 1").collect()}
-    monkeypatch.setattr(lm, "WORD_SHARE", 0.12)
-    monkeypatch.setattr(lm, "NGRAM_SHARE", 0.12)
-    for r in lm.score(docs, "doc_id % 4 != 1").collect():
-        w = whole[r.doc_id]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (w.n_tokens, w.n_known, w.train_tokens)
-        assert r.base_score == pytest.approx(w.base_score)
+def test_chunks_and_parts_add_up(spark, monkeypatch):
+    """Scores from many chunks and parts, against plain counts."""
+    monkeypatch.setattr(lm, "CHUNK_BYTES", 100)
+    monkeypatch.setattr(lm, "PART_BYTES", 50)
+    rng = np.random.default_rng(2)
+    texts = [[f"w{k}" for k in rng.geometric(0.2, int(rng.integers(0, 30)))] for _ in range(80)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    texts = [[*t, lm.END] for t in texts]
+    grams, totals = counted([t for i, t in enumerate(texts) if i % 4 != 1])
+    got = {r.doc_id: r for r in lm.score(docs, "doc_id % 4 != 1").collect()}
+    for i, t in enumerate(texts):
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(t), sum((w,) in grams for w in t), totals[0])
+        assert got[i].score == pytest.approx(np.log10(plain(t, grams, totals)).sum())
+
+
+def test_rare_ngrams_count_in_a_large_corpus(spark):
+    """Two sightings of a phrase among 300,000 tokens."""
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"w{k}" for k in rng.integers(0, 3000, 1000)) + " red green blue" * (i < 2)) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (-1, "red green blue"), (-2, "blue green red")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm.score(docs, "doc_id >= 0").where("doc_id < 0").collect()}
+    assert got[-1] > got[-2] + 2
 
 
 def test_better_than_base_on_held_out_text(spark):
