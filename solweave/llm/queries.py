@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from solweave import settings
 from solweave.llm import (
-    chat, contamination, language_model, neighbours, packing, pages, quality, repeats, simhash, token_files,
+    chat, contamination, conversation_repair, embedding_duplicates, language_model, neighbours, packing, pages, quality, repeats,
+    simhash, token_files, whitening,
 )
+from solweave.llm.working import stored
+from solweave.operators.joins import null_safe_join
 from solweave.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
@@ -105,3 +108,28 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"), "valid")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with the ``turns`` of each of ``conversations`` (distinct
+    ``conv_id``), its cheapest repair and a digest of the repaired turns.  A
+    conversation without turns has nothing to repair."""
+    found = stored(conversation_repair.repairs(turns), "repairs")
+    hashed = conversation_repair.digests(conversation_repair.repaired_turns(turns, found))
+    ids = conversations.select("conv_id", F.col("conv_id").cast("string").alias("conv"))
+    every = null_safe_join(null_safe_join(ids, found, ["conv"], "left"), hashed, ["conv"], "left")
+    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return every.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label that point in nearly the same
+    direction, and the one of each that is kept."""
+    return embedding_duplicates.near_duplicates(read_table(spark, data_dir, "embeddings"), similarity=0.93)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in 16 uncorrelated coordinates of unit variance."""
+    found = whitening.whitened(read_table(spark, data_dir, "embeddings"), components=16)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
