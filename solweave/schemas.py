@@ -97,6 +97,18 @@ WEATHER_RESPONSES = T.StructType(
     ]
 )
 
+# The poller's own log: what was asked when, and the answer.
+WEATHER_POLLS = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("requested_location", T.StringType()),
+        T.StructField("request_ms", T.LongType()),
+        T.StructField("fetched_ms", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # Raw lines of the plant registry file.
 PLANT_LINES = T.StructType(
     [T.StructField("line_id", T.LongType()), T.StructField("line", T.StringType())]

@@ -12,6 +12,7 @@ SCHEMAS = {
     "weather_obs": schemas.WEATHER_OBS,
     "weather_responses": schemas.WEATHER_RESPONSES,
     "topic_records": schemas.TOPIC_RECORDS,
+    "weather_polls": schemas.WEATHER_POLLS,
 }
 
 
