@@ -30,6 +30,20 @@ def gaps(df: DataFrame, entity: list[str], ts: str = "ts_ms") -> DataFrame:
     return steps.select(*entity, F.col("_before").alias("gap_start_ms"), F.col("ts_ms").alias("gap_end_ms"))
 
 
+def with_next(df: DataFrame, entity: list[str], value: str) -> DataFrame:
+    """Each row of an entity (``ts_ms``, ``value``; one row for each time) with
+    ``next_ts_ms`` and ``next_<value>`` of the row that follows it, null after
+    the last.  The last row of a day comes twice: without a next one, and with
+    the first of a later day."""
+    pair = F.struct("ts_ms", value)
+    daily = df.select(*entity, "ts_ms", value, day_number("ts_ms").alias("_day"))
+    within = daily.withColumn("_next", F.lead(pair).over(Window.partitionBy(*entity, "_day").orderBy("ts_ms")))
+    days = daily.groupBy(*entity, "_day").agg(F.min(pair).alias("_first"), F.max(pair).alias("_last"))
+    between = days.withColumn("_next", F.lead("_first").over(Window.partitionBy(*entity).orderBy("_day"))).where("_next is not null")
+    every = within.drop("_day").unionByName(between.select(*entity, "_last.*", "_next"))
+    return every.select(*entity, "ts_ms", value, F.col("_next.ts_ms").alias("next_ts_ms"), F.col(f"_next.{value}").alias(f"next_{value}"))
+
+
 def sessions(df: DataFrame, entity: list[str], gap_ms: int, ts: str = "ts_ms") -> DataFrame:
     """Runs of an entity's distinct times with no step above ``gap_ms``:
     ``session_start_ms``, ``session_end_ms`` and ``reports`` (distinct times).

@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solweave.functions import epoch_ms, utc_day
+from solweave.functions.timecols import MS_PER_DAY
 from solweave.operators.expand import series
 from solweave.plans import common
 
@@ -66,6 +68,24 @@ def expected_readings(
     return out.select("line_id", "location_name", "plant_id", "panel_id", "expected_ms")
 
 
+def panel_availability_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered panel and UTC day of the log: reports due, distinct ones
+    received, and their share.
+
+    A schedule has as many points in a day as its period fits into it, so they
+    are counted without being listed.  Where several lines register a panel, the
+    first counts.  A late report counts on the day it was taken."""
+    panel = ["location_name", "plant_id", "panel_id"]
+    panels = expand_panels(spark, data_dir).groupBy(*panel).agg(F.min_by("message_period_ms", "line_id").alias("_period"))
+    readings = common.readings(spark, data_dir)
+    days = [r[0] for r in readings.select(utc_day(epoch_ms("record_ts"))).distinct().collect()]  # a calendar's worth
+    due = panels.select(*panel, F.explode(F.lit(days).cast("array<date>")).alias("day"), F.ceil(F.lit(MS_PER_DAY) / F.col("_period")).alias("expected"))
+    taken = readings.select(F.col("location").alias("location_name"), "plant_id", "panel_id", "ts_ms").distinct()
+    received = taken.groupBy(*panel, utc_day("ts_ms").alias("day")).agg(F.count("*").alias("received"))
+    found = due.join(received, [*panel, "day"], "left").withColumn("received", F.coalesce("received", F.lit(0).cast("long")))
+    return found.withColumn("received_share", F.col("received") / F.col("expected"))
+
+
 def registered_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct location names of valid registry lines."""
     return common.registered_plants(spark, data_dir).select("location_name").distinct()

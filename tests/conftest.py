@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["plant_lines", "panel_readings", "weather_obs", "weather_responses", "topic_records"]
+TABLES = ["plant_lines", "panel_readings", "weather_obs", "weather_responses", "topic_records", "weather_polls"]
 
 
 def data_root() -> str:

@@ -12,7 +12,7 @@ from tests.compare import assert_same
 from tests.conftest import duck
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "solweave" / "plans" / "sql"
-MODULES = ["enrichment", "readings", "registry", "weather", "topics", "names"]
+MODULES = ["enrichment", "readings", "registry", "weather", "topics", "names", "coverage", "energy", "replay"]
 
 
 def job(name: str):
