@@ -17,8 +17,6 @@ Both windows run over counts, never over raw rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,8 +62,3 @@ def nearest_rank(
         (F.col("_upto") >= F.col("_inner_rank")) & (F.col("_upto") - F.col("_c") < F.col("_inner_rank"))
     )
     return picked.groupBy(*group).pivot("_name", names).agg(F.first("_v"))
-
-
-def nearest_rank_position(p: float, n: int) -> int:
-    """``ceil(p/100 * n)``, the 1-based rank of the ``p``-th percentile."""
-    return max(1, math.ceil(p / 100.0 * n))

@@ -10,7 +10,6 @@ side effect, and recomputing a lost partition would call it again.
 
 from __future__ import annotations
 
-import json
 import time
 import urllib.error
 import urllib.parse
@@ -104,9 +103,3 @@ def http_transport(url: str, app_id: str, timeout_s: float = 60.0, units: str =
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
     return call
-
-
-def response_body(name: str, temp: float, humidity: int, pressure: int, clouds: int) -> str:
-    """A response body in the service's format, for stubs and replays."""
-    return json.dumps({"list": [{"name": name, "main": {"temp": temp, "humidity": humidity,
-                                                          "pressure": pressure}, "clouds": {"all": clouds}}]})

@@ -189,19 +189,3 @@ def upsert_current_weather(spark: SparkSession, table: str, observations: DataFr
 
 def read_current_weather(spark: SparkSession, table: str) -> DataFrame:
     return read_partitions(spark, table).select(*CURRENT_COLUMNS)
-
-
-# ---------------------------------------------------------------- polling
-
-def poll_weather(requests: DataFrame, transport, responses_path: str, topic_path: str,
-                 failures_path: str, partitions: int | None = None) -> DataFrame:
-    """Poll the service for each request, store every response, then ingest
-    the stored responses (records to the weather topic, failures aside)."""
-    from solweave.operators.provider import fetch
-
-    spark = requests.sparkSession
-    fetched = fetch(requests, transport, partitions).withColumn(
-        "response_id", F.xxhash64("requested_location", "request_ms")
-    )
-    stored = save_table(fetched, responses_path)
-    return ingest_responses(stored, topic_path, failures_path)

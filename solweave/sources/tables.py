@@ -32,23 +32,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_location(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A stored table read as a stream.
-
-    The stream source watches ``data_dir`` for files named like the table,
-    ``<name>.parquet`` or ``<name>-*.parquet``, so new slices of the table
-    dropped next to it are picked up as they arrive.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", f"{name}{{.parquet,-*.parquet}}"
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
-
-
 def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A folder of Parquet files holding rows of a known table, as a stream."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
