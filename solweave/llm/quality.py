@@ -135,16 +135,23 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, rat
 
 def train(labelled: DataFrame, max_rows: int = 20_000) -> Trees:
     """Fit on ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).  At most
-    ``max_rows`` rows take part, those with the smallest hashed ids; rows with
-    a null label do not."""
-    rows = labelled.select(F.xxhash64("doc_id").alias("_order"), "doc_id", F.col("label").cast("double").alias("label"), "text")
-    chosen = rows.where("label is not null").orderBy("_order", "doc_id", "label").limit(max_rows)
-    found = _measured(chosen.select("text", "label"), lambda batch, x: [
-        batch.column(1), pa.array(list(x), pa.list_(pa.float64()))], "label double, x array<double>").toPandas()
+    ``max_rows`` rows take part, those that :func:`chosen` gives; rows with a
+    null label do not.  Texts are measured where they lie, and only the
+    statistics move."""
+    rows = labelled.where("label is not null").select(
+        "text", F.col("label").cast("double").alias("label"), F.col("doc_id").cast("long").alias("doc_id"))
+    measured = _measured(rows, lambda batch, x: [
+        batch.column(1), batch.column(2), pa.array(list(x), pa.list_(pa.float64()))], "label double, doc_id long, x array<double>")
+    found = chosen(measured, max_rows).toPandas()
     x = np.array(found["x"].tolist(), float).reshape(-1, len(STATISTICS))
     return fit_trees(x, found["label"].to_numpy(float))
 
 
+def chosen(labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """The rows (``doc_id``, ``label``) with the smallest hashed ids."""
+    return labels.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
+
+
 def scores(docs: DataFrame, model: Trees) -> DataFrame:
     """``(doc_id, score)`` for every document: the probability of label 1.
     Null and empty texts are scored alike."""

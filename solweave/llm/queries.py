@@ -27,9 +27,11 @@ CONTAMINATED = "n_hit > 0 and 20 * n_hit >= n_words"
 
 
 def labelled_documents(docs: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts and quality labels that a classifier may learn from."""
-    labels = read_table(spark, data_dir, "labels").where(f"not ({HELD_OUT})")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    """Texts and quality labels that a classifier learns from.  They are chosen
+    by the labels alone; these are few enough to broadcast, so texts stay put."""
+    labels = read_table(spark, data_dir, "labels").where(f"not ({HELD_OUT}) and quality is not null")
+    labels = quality.chosen(labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("label")))
+    return docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
