@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from solweave.functions.names import fold_name
 from solweave.operators.components import connected_components
 from solweave.plans import common
+from solweave.settings import run_folder
 from solweave.sources.responses import parse_responses
+from solweave.sources.tables import save_table
 
 SOURCES = ["registry", "readings", "weather", "requests"]
 
@@ -50,10 +52,10 @@ def location_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
     returned one for a request of the other; links are followed transitively
     with distributed label propagation.  Names that fold alike are linked to
     the smallest of them (a star), never pairwise."""
-    parsed = parse_responses(common.responses(spark, data_dir)).where(F.col("error").isNull())
-    returned = common.responses(spark, data_dir).select("response_id", "requested_location").join(
-        parsed.select("response_id", "location_name"), "response_id"
-    )
+    parsed = parse_responses(common.responses(spark, data_dir), keep=("requested_location",))
+    returned = save_table(  # distinct pairs: few, and needed three times
+        parsed.groupBy("requested_location", "location_name").agg(F.min("error").alias("error")), run_folder(spark, "returned-names")
+    ).where(F.col("location_name").isNotNull())
     nodes = (
         named_sources(spark, data_dir).select("name")
         .unionByName(returned.select(F.col("location_name").alias("name")))

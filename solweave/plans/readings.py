@@ -43,15 +43,11 @@ def readings_validate(
     """Split readings into a clean table and a quarantine table (with the
     reason), and return ``(arrival_seq, reason)`` for every row.
 
-    The reason is computed once; both tables are written from one stored
-    copy of the classified rows, so the input is read once."""
+    Each row is written once, to the table it belongs to."""
     classified = common.readings(spark, data_dir).withColumn("reason", validation_reason())
-    staged = save_table(classified, table_path(spark, "readings_classified"))
-    save_table(staged.where(F.col("reason").isNull()).drop("reason"),
-               clean_path or table_path(spark, "readings_clean"))
-    save_table(staged.where(F.col("reason").isNotNull()),
-               quarantine_path or table_path(spark, "readings_quarantine"))
-    return staged.select("arrival_seq", "reason")
+    clean = save_table(classified.where(F.col("reason").isNull()).drop("reason"), clean_path or table_path(spark, "readings_clean"))
+    bad = save_table(classified.where(F.col("reason").isNotNull()), quarantine_path or table_path(spark, "readings_quarantine"))
+    return clean.select("arrival_seq", F.lit(None).cast("string").alias("reason")).unionByName(bad.select("arrival_seq", "reason"))
 
 
 def lag_ms() -> F.Column:

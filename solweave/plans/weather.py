@@ -93,10 +93,7 @@ def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses with their parse result, without publishing."""
-    parsed = parse_responses(common.responses(spark, data_dir))
-    return common.responses(spark, data_dir).select(
-        "response_id", "requested_location", "fetched_ms", "status"
-    ).join(parsed, "response_id")
+    return parse_responses(common.responses(spark, data_dir), keep=("requested_location", "fetched_ms", "status"))
 
 
 def weather_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
