@@ -28,6 +28,8 @@ Four operators share the rule:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,12 +190,12 @@ def match_histogram(
     match rule is applied once per period in the same pass and ``period_s``
     joins the grouping columns.
 
-    Observations are first collapsed to counts per (location, bucket, record
-    time).  Each reading then becomes two probes at ``record time -/+ band``;
-    a running sum of observation counts over (location, bucket), ordered by
-    time, gives at each probe the number of observations before it, and the
-    difference of a reading's two probes is its match count.  Cost is a sort,
-    not the number of pairs.
+    Each row is shuffled once, by location and the shortest bucket that whole
+    buckets of every period fit into, and expanded there.  A reading becomes two
+    probes at ``record time -/+ band``; a running count of observations over
+    (location, bucket), ordered by time, gives at each probe the number before
+    it, and the difference of a reading's two probes is its match count.  Cost is
+    a sort, not the number of pairs.
     """
     group_cols = list(group_cols or [])
     many = isinstance(period_s, (list, tuple))
@@ -201,54 +203,29 @@ def match_histogram(
     for p in periods:
         _period_ms(p)
     band_us = int(band_s) * 1_000_000
-    period_col = F.explode(F.array(*[F.lit(p) for p in periods])).alias("period_s")
-
-    def bucket_of(ts):
-        return F.col(ts) - F.col(ts) % (F.col("period_s").cast("bigint") * 1000)
-
-    keys = ["period_s", "_loc", "_bucket"]
-    r = readings.select(F.col("location").alias("_loc"), "ts_ms", "record_ts", *group_cols).select(
-        "*", period_col
-    ).select(
-        "period_s", "_loc", bucket_of("ts_ms").alias("_bucket"), epoch_us("record_ts").alias("_t"), *group_cols
-    )
+    c = F.col
     out_groups = (["period_s"] if many else []) + group_cols
-    no_loc = (
-        r.where(F.col("_loc").isNull())
-        .groupBy("period_s", *group_cols)
-        .agg(F.count(F.lit(1)).alias("readings"))
-        .withColumn("matches", F.lit(0).cast("bigint"))
-    )
-    rk = r.where(F.col("_loc").isNotNull())
-    obs = (
-        observations.where(F.col("location_name").isNotNull())
-        .select(F.col("location_name").alias("_loc"), "ts_ms", "record_ts")
-        .select("*", period_col)
-        .groupBy("period_s", "_loc", bucket_of("ts_ms").alias("_bucket"), epoch_us("record_ts").alias("_t"))
-        .agg(F.count(F.lit(1)).alias("_w"))
-    )
-    nulls = [F.lit(None).cast(t).alias(c) for c, t in rk.select(*group_cols).dtypes]
-    obs_events = obs.select(
-        *keys, "_t", F.lit(1).alias("_kind"), "_w", F.lit(None).cast("bigint").alias("_probe"), *nulls
-    )
-    probes_in = [
-        rk.select(
-            *keys, (F.col("_t") + sign * band_us).alias("_t"), F.lit(kind).alias("_kind"),
-            F.lit(0).cast("bigint").alias("_w"), F.col("_t").alias("_probe"), *group_cols,
-        )
-        for sign, kind in ((-1, 0), (1, 2))
-    ]
-    events = obs_events.unionByName(probes_in[0]).unionByName(probes_in[1])
-    running = Window.partitionBy(*keys).orderBy("_t", "_kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    probes = events.withColumn("_run", F.sum("_w").over(running)).where(F.col("_kind") != 1)
-    per_reading = probes.groupBy(*keys, "_probe", *group_cols).agg(
-        (
-            F.max(F.when(F.col("_kind") == 2, F.col("_run")))
-            - F.max(F.when(F.col("_kind") == 0, F.col("_run")))
-        ).alias("matches"),
-        F.count_if(F.col("_kind") == 2).alias("_n"),
+    no_loc = readings.where(c("location").isNull()).select(F.explode(F.lit(periods)).alias("period_s"), *group_cols).groupBy(
+        "period_s", *group_cols).agg(F.count("*").alias("readings")).withColumn("matches", F.lit(0).cast("bigint"))
+
+    def rows(df: DataFrame, place: str, is_reading: bool) -> DataFrame:
+        kept = [c(g) if is_reading else F.lit(None).cast(t).alias(g) for g, t in readings.select(*group_cols).dtypes]
+        return df.where(c(place).isNotNull()).select(
+            c(place).alias("_loc"), c("ts_ms").alias("_ts"), epoch_us("record_ts").alias("_at"), F.lit(is_reading).alias("_reading"), *kept)
+
+    every = rows(readings, "location", True).unionByName(rows(observations, "location_name", False))
+    dealt = every.withColumn("_span", bucket_start("_ts", _period_ms(math.lcm(*periods)))).repartition("_loc", "_span")
+    event = lambda shift, kind: F.named_struct(F.lit("_t"), c("_at") + shift * band_us, F.lit("_kind"), F.lit(kind))
+    events = dealt.select("_loc", "_span", "_ts", "_at", *group_cols, F.explode(F.lit(periods)).alias("period_s"), F.when(
+        c("_reading"), F.array(event(-1, 0), event(1, 2))).otherwise(F.array(event(0, 1))).alias("_events"))
+    events = events.withColumn("_bucket", c("_ts") - c("_ts") % (c("period_s").cast("bigint") * 1000)).select(
+        "*", F.inline("_events")).drop("_events")
+    keys = ["_loc", "_span", "period_s", "_bucket"]
+    running = Window.partitionBy(*keys).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    probes = events.withColumn("_run", F.count_if(c("_kind") == 1).over(running)).where(c("_kind") != 1)
+    per_reading = probes.groupBy(*keys, "_at", *group_cols).agg(
+        (F.max(F.when(c("_kind") == 2, c("_run"))) - F.max(F.when(c("_kind") == 0, c("_run")))).alias("matches"),
+        F.count_if(c("_kind") == 2).alias("_n"),
     )
     hist = per_reading.groupBy("period_s", *group_cols, "matches").agg(F.sum("_n").alias("readings"))
     return hist.unionByName(no_loc.select("period_s", *group_cols, "matches", "readings")).select(

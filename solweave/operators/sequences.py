@@ -1,9 +1,8 @@
 """Steps between consecutive event times of one entity (a panel, a place).
 
 One place can hold most of a history, so times are ordered within each entity
-and day.  Days are then joined through their edges alone: the first and last
-time of a day, or its first and last session.  What is ordered over an
-entity's whole history is thus a row or two for each of its days.
+and day.  Days are then joined through their first and last times, or through
+their sessions, so only few rows are ordered over an entity's whole history.
 """
 
 from __future__ import annotations
@@ -48,17 +47,12 @@ def sessions(df: DataFrame, entity: list[str], gap_ms: int, ts: str = "ts_ms") -
     """Runs of an entity's distinct times with no step above ``gap_ms``:
     ``session_start_ms``, ``session_end_ms`` and ``reports`` (distinct times).
 
-    Sessions are found within each day.  Only the first and the last of a day
-    can go on in another, so only these are joined across days."""
+    Sessions are found within each day and then joined across days, so what is
+    ordered over an entity's whole history is a row for each session of a day."""
     times = _daily_times(df, entity, ts).select(
         *entity, "_day", F.col("ts_ms").alias("session_start_ms"), F.col("ts_ms").alias("session_end_ms"),
         F.lit(1).cast("long").alias("reports"))
-    daily = _joined(times, [*entity, "_day"], gap_ms)
-    last = F.max("_session").over(Window.partitionBy(*entity, "_day"))
-    daily = daily.withColumn("_edge", (F.col("_session") == 1) | (F.col("_session") == last))
-    across = _joined(daily.where("_edge").drop("_session"), entity, gap_ms)
-    columns = [*entity, "session_start_ms", "session_end_ms", "reports"]
-    return daily.where("not _edge").select(*columns).unionByName(across.select(*columns))
+    return _joined(_joined(times, [*entity, "_day"], gap_ms), entity, gap_ms).drop("_session")
 
 
 def _joined(parts: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
