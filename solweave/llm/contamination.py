@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solweave.llm.spans import merged
-from solweave.llm.working import stored
+from solweave.llm.working import stored, with_row_keys
 
 #: Bytes of benchmark text that one pass over the documents holds in memory.
 BLOCK_BYTES = 16_000_000
@@ -55,17 +55,21 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, block_byt
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = -(-size // block_bytes) or 1
     passes = []
+    if n_blocks > 1:  # passes are put together by a key of the row's own, as ids may be missing or repeated
+        rows = with_row_keys(docs.select("doc_id", "text"))
+        docs = rows.select(F.col("row_key").alias("doc_id"), "text")
     for k in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == k)
-        rows = block.select(F.col("item_id").cast("string"), "text").collect()  # at most about block_bytes
-        found = _scan(docs, *_windows(docs, [tuple(r) for r in rows], window))
+        texts = block.select(F.col("item_id").cast("string"), "text").collect()  # at most about block_bytes
+        found = _scan(docs, *_windows(docs, [tuple(r) for r in texts], window))
         passes.append(found if n_blocks == 1 else stored(found, "contamination"))
     if n_blocks == 1:
         return passes[0]
     every = passes[0]
     for more in passes[1:]:
         every = every.unionByName(more)
-    return every.groupBy("doc_id").applyInPandas(_merge_passes, _SCHEMA)
+    merged_rows = every.groupBy("doc_id").applyInPandas(_merge_passes, _SCHEMA).withColumnRenamed("doc_id", "row_key")
+    return rows.select("row_key", F.col("doc_id").cast("long").alias("doc_id")).join(merged_rows, "row_key").drop("row_key")
 
 
 def hit_words() -> F.Column:

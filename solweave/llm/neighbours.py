@@ -3,8 +3,8 @@
 A vector is represented by its nearest pivots in order of distance.  Each
 pivot's inverted file lists the vectors that hold it, with its rank there.  A
 query adds up, over the files of its own pivots, how well the ranks agree (the
-footrule distance, with pivots that only one side holds counted as one rank
-past the last); the best of that ranking are compared exactly.
+footrule distance, in which a pivot that only one side holds stands one rank
+past the last on the other); the best of that ranking are compared exactly.
 
 The index is dealt into shards of bounded size and the queries into blocks;
 every block visits every shard, and the nearest of all shards are merged.
@@ -34,13 +34,14 @@ def nearest(vectors: DataFrame, queries: str, k: int = 10) -> DataFrame:
     distances are ranked by ``vec_id``.
 
     Vectors that are null, all zero, or hold null or non-finite values take no
-    part, nor do those whose length is not the most common one.
+    part, nor do those whose length is not the most common one.  Repeated rows
+    count once.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("v")).where(
         "vec_id is not null and forall(v, x -> x is not null and abs(x) < float('inf')) and exists(v, x -> x != 0)")
     length = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1)
     width = next((r.n for r in length.collect()), 0)
-    rows = rows.where(F.size("v") == width)
+    rows = rows.where(F.size("v") == width).distinct()
     # A query needs at most k ids of one vector, and one more if it is among them.
     place = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
     distinct = rows.withColumn("_place", place).where(F.col("_place") <= k + 1).groupBy("v").agg(
@@ -92,7 +93,8 @@ def search(vectors: np.ndarray, ids: list, queries: np.ndarray, query_ids: list,
         agreement = np.zeros(len(vectors), np.int32)
         for place, pivot in enumerate(own):
             owners, ranks = files[pivot]
-            agreement[owners] += depth - np.abs(ranks - place)
+            # What the footrule distance is less than without this pivot in common, halved.
+            agreement[owners] += depth - np.maximum(ranks, place)
         best = np.argpartition(-agreement, n_compared - 1)[:n_compared]
         distance = np.sqrt(((exact[best] - query) ** 2).sum(axis=1))
         found = []

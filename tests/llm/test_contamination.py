@@ -43,6 +43,14 @@ def test_equals_plain_search(spark, block_bytes):
     assert sum(n > 0 for _, n, _ in got.values()) > 10
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 3])
+def test_rows_that_share_an_id_stay_apart(spark, block_bytes):
+    docs = spark.createDataFrame([(1, "a b"), (1, "c"), (None, "a"), (None, "x")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "zz")], "item_id long, text string")
+    got = contamination.contamination(docs, items, block_bytes=block_bytes).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.item_ids) for r in got) == [(0, 1, []), (0, 1, ["1"]), (1, 1, ["3"]), (1, 2, ["1", "2"])]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a")], "item_id long, text string")

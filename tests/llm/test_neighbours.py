@@ -29,6 +29,9 @@ def test_small_odd_table_is_exact(spark, monkeypatch, shard_rows, query_rows):
     for r in neighbours.nearest(df, "vec_id % 5 = 0", 6).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.score, r.vec_id))
     assert got == plain(rows, 6)
+    twice = neighbours.nearest(df.union(df), "vec_id % 5 = 0", 6)
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in twice.collect()) == sorted(
+        (q, k + 1, i) for q, found in got.items() for k, (_, i) in enumerate(found))
     assert neighbours.nearest(df.limit(0), "true").count() == 0
     assert neighbours.nearest(df.limit(1), "true").count() == 0
 
