@@ -32,11 +32,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_location(data_dir, name))
 
 
-def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A folder of Parquet files holding rows of a known table, as a stream."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
-
-
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet table at ``path`` and return the stored
     table.  An existing table at ``path`` is never replaced: the write fails.
