@@ -23,7 +23,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,20 +154,24 @@ def _merge_spans(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, _SPANS)], ["doc_id", "spans"])
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, words: int = 0) -> DataFrame:
     """``(doc_id, kept, n_bytes, spans)`` for every document: the bytes that
-    remain, the size before, and what was removed.  Null counts as empty."""
+    remain, the size before, and what was removed.  Null counts as empty.
+
+    With ``words``, only passages go: spans that :func:`passages` keeps."""
 
     def run(batches):
         for batch in batches:
             raw = [(t or "").encode() for t in batch.column(1).to_pylist()]
+            found = [s or [] for s in batch.column(2).to_pylist()]
+            if words:
+                found = [passages(text, spans, words) for text, spans in zip(raw, found)]
             kept = []
-            for text, spans in zip(raw, batch.column(2).to_pylist()):
-                bounds = [0, *(x for s in spans or () for x in (s["start"], s["end"])), len(text)]
+            for text, spans in zip(raw, found):
+                bounds = [0, *(x for s in spans for x in (s["start"], s["end"])), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2])))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(kept, pa.binary()), pa.array(list(map(len, raw)), pa.int64()),
-                pc.if_else(pc.is_null(batch.column(2)), pa.scalar([], _SPANS), batch.column(2).cast(_SPANS)),
+                batch.column(0), pa.array(kept, pa.binary()), pa.array(list(map(len, raw)), pa.int64()), pa.array(found, _SPANS),
             ], ["doc_id", "kept", "n_bytes", "spans"])
 
     found = repeats(docs, length).hint("shuffle_hash")
@@ -176,6 +179,22 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         run, "doc_id long, kept binary, n_bytes long, spans array<struct<start:long,end:long>>")
 
 
+def passages(raw: bytes, spans: list[dict], words: int) -> list[dict]:
+    """The ``spans`` of UTF-8 text that hold at least so many words, without
+    the parts of characters at their edges.  As some scripts have no blanks
+    between words, eight bytes for each word are enough too."""
+    found = []
+    for span in spans:
+        start, end = span["start"], span["end"]
+        while start < end and raw[start] & 0xC0 == 0x80:
+            start += 1
+        while end < len(raw) and end > start and raw[end] & 0xC0 == 0x80:
+            end -= 1
+        if span["end"] - span["start"] >= 8 * words or len(raw[start:end].split()) >= words:
+            found.append({"start": start, "end": end})
+    return found
+
+
 def _segments(docs: DataFrame, length: int) -> DataFrame:
     def run(batches):
         for batch in batches:

@@ -17,7 +17,15 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(df: DataFrame) -> DataFrame:
-    """``df`` with a column ``row_key`` that is unique whatever the rows hold.
+def with_row_keys(df: DataFrame, key: str = "row_key") -> DataFrame:
+    """``df`` with a column ``key`` that is unique whatever the rows hold.
     Stored, so that every later read sees the same keys."""
-    return stored(df.withColumn("row_key", F.monotonically_increasing_id()), "rows", compression="zstd")
+    return stored(df.withColumn(key, F.monotonically_increasing_id()), "rows", compression="zstd")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it as long as ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

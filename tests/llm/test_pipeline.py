@@ -36,3 +36,20 @@ def test_rows_without_an_id_or_with_a_repeated_one(spark):
     item = spark.read.parquet(f"{whole}/benchmark.parquet").where("length(text) > 100").first().text
     mixed = docs.limit(0).union(spark.createDataFrame([(None, item, "en", "x", 1), (None, a, "en", "x", 1), (4, item, "en", "x", 1), (4, b, "en", "x", 1)], docs.schema))
     assert sorted(r.text for r in corpus_pipeline.drop_contaminated(spark, mixed, whole).collect()) == sorted([a, b])
+
+
+def test_cut_passages(spark):
+    """Made-up texts that share 55 short words, or 30, or characters without blanks."""
+    rng = np.random.default_rng(6)
+    words = lambda n: " ".join(f"{k:x}" for k in rng.integers(4096, 65536, n))
+    long, short, signs = words(55), words(30), "".join(chr(k) for k in rng.integers(0x4E00, 0x9FFF, 150))
+    assert len(long) < 400
+    texts = [f"Ä{long}ö one", f"Ö{long}ß two \ufffd", f"a {short} b", f"c {short} d \ufffd", f"一{signs}丁", f"七{signs}万", None, ""]
+    docs = spark.createDataFrame([(i, t, -i) for i, t in enumerate(texts)], "doc_id long, text string, ROW_KEY long").withColumn("n_chars", F.length("text"))
+    got = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert got.columns == docs.columns
+    rows = {r.doc_id: r for r in got.collect()}
+    assert [rows[i].text for i in range(8)] == ["Äö one", "Öß two \ufffd", texts[2], texts[3], "一丁", "七万", "", ""]
+    assert all(r.ROW_KEY == -i and r.n_chars == len(r.text) for i, r in rows.items())
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {r.doc_id: r.ROW_KEY for r in once.collect()} == {i: -i for i in range(7)}
