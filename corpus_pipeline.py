@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from solweave.llm import contamination, packing, quality, repeats, simhash
 from solweave.llm.queries import CONTAMINATED, QUALITY_THRESHOLD, labelled_documents
-from solweave.llm.working import stored, with_row_keys
+from solweave.llm.working import free_name, stored, with_row_keys
 from solweave.sources.tables import read_table
 
+#: A repeated passage is cut from so many words on.
+PASSAGE_WORDS = 50
+#: Bytes that repeat in any such passage: words and their blanks take four bytes each, and mostly more.
+PASSAGE_BYTES = 200
+
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -25,31 +30,33 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep one row: that with the smallest id."""
-    rows = with_row_keys(docs)
-    groups = simhash.near_duplicates(rows, shingle_words=4, radius=4, doc_id="row_key").select(
+    key = free_name(docs, "row_key")
+    rows = with_row_keys(docs, key)
+    ids = rows.select(F.col(key).alias("row_key"), "doc_id")
+    groups = simhash.near_duplicates(rows.select(F.col(key).alias("row_key"), "text"), shingle_words=4, radius=4, doc_id="row_key").select(
         F.col("doc_id").alias("row_key"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
+    first = ids.join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first.row_key").alias(key)), key, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once.  A
-    character of which only some bytes remain becomes U+FFFD and goes too."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    rows = with_row_keys(docs)
-    kept = repeats.without_repeats(rows.select(F.col("row_key").alias("doc_id"), "text"), 400).select(
-        F.col("doc_id").alias("row_key"), text.alias("text"))
-    return rows.drop("text").join(kept, "row_key").withColumn("n_chars", F.length("text")).select(*docs.columns)
+    """Cut passages of :data:`PASSAGE_WORDS` words or more that occur more than once."""
+    key = free_name(docs, "row_key")
+    rows = with_row_keys(docs, key)
+    kept = repeats.without_repeats(rows.select(F.col(key).alias("doc_id"), "text"), PASSAGE_BYTES, PASSAGE_WORDS).select(
+        F.col("doc_id").alias(key), F.col("kept").cast("string").alias("text"))
+    return rows.drop("text").join(kept, key).withColumn("n_chars", F.length("text")).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold too much benchmark text."""
-    rows = with_row_keys(docs)
+    key = free_name(docs, "row_key")
+    rows = with_row_keys(docs, key)
     found = contamination.contamination(
-        rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"), window=13)
-    bad = found.withColumn("n_hit", contamination.hit_words()).where(CONTAMINATED).select(F.col("doc_id").alias("row_key"))
-    return rows.join(bad, "row_key", "left_anti").select(*docs.columns)
+        rows.select(F.col(key).alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"), window=13)
+    bad = found.withColumn("n_hit", contamination.hit_words()).where(CONTAMINATED).select(F.col("doc_id").alias(key))
+    return rows.join(bad, key, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
