@@ -14,7 +14,8 @@ The automaton grows with the corpus and is never held in one place:
   n-grams that its documents walk over, and says how often training has them;
 * n-grams are dealt by their hashes into parts of bounded size, where the
   counts of all chunks are added up and sent back;
-* each chunk walks its documents, all tokens at once.
+* each chunk builds the part of the automaton that its documents touch, and
+  walks it from left to right, many stretches of text side by side.
 
 N-grams are told apart by 55 bits of their hashes.  Among ten billion, one in
 three million shares its count with another.
@@ -36,6 +37,8 @@ BACKOFF = (100.0, 20.0)
 #: Bytes of text in a chunk, and for each part of the n-grams.
 CHUNK_BYTES = 6_000_000
 PART_BYTES = 8_000_000
+#: Tokens walked in one go.
+STRETCH = 512
 END = ""  # the token after each text; words are never empty
 
 _KEY_BYTES = 7
@@ -65,21 +68,85 @@ def score(docs: DataFrame, training: str, order: int = 3) -> DataFrame:
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def probabilities(counts: list[np.ndarray], place: np.ndarray, totals: tuple[int, int, int, int]) -> np.ndarray:
-    """The probability of each token after those before it in its text.
+class Automaton:
+    """The states and arcs that some texts touch.
 
-    ``counts`` has, for one word, two words and so on, how often training has
-    the n-gram that ends at each token; ``place`` is the token's place in its
-    text.  ``totals`` are the tokens and distinct words of training, and the
-    words seen once and twice, which tell what to leave to unseen words."""
-    n, words, once, twice = totals
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    found = np.where(counts[0] > 0, counts[0] - discount, max(discount * words, 1)) / max(n, 1)
-    for k in range(1, len(counts)):
-        weight = BACKOFF[min(k, len(BACKOFF)) - 1]
-        context = np.r_[0, counts[k - 1][:-1]]
-        found = np.where(place >= k, (counts[k] + weight * found) / (context + weight), found)
-    return found
+    An n-gram's number stands for two things: the arc by which its last word
+    leaves its other words, and the state that has read all its words.  The
+    state that has read nothing is the last number, ``root``.
+
+    ``labels[k]`` has the number of the n-gram of ``k + 1`` words that ends at
+    each token (any number where the text is shorter), ``place`` the token's
+    place in its text, and ``counts`` how often training has each n-gram.
+    ``totals`` are the tokens and distinct words of training, and the words
+    seen once and twice, which tell what to leave to unseen words.
+    """
+
+    def __init__(self, labels: np.ndarray, place: np.ndarray, counts: np.ndarray, totals: tuple[int, int, int, int]):
+        n, words, once, twice = totals
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        self.labels, self.root = labels, len(counts)
+        self.seen = np.r_[counts > 0, True]
+        #: Words that each state has read.
+        self.read = np.zeros(self.root + 1, np.int8)
+        #: Where failure arcs and arcs lead, and what they cost.
+        self.back, self.to = (np.full(self.root + 1, self.root, np.int32) for _ in range(2))
+        self.price, self.weight = np.zeros(self.root + 1), np.zeros(self.root + 1)
+        self.price[-1] = np.log10(max(discount * words, 1) / max(n, 1))  # a word that training lacks
+        for k, own in enumerate(labels):
+            ends = np.flatnonzero(place >= k)
+            gram = own[ends]
+            if k:
+                shorter, context = labels[k - 1][ends], labels[k - 1][ends - 1]
+                left = BACKOFF[min(k, len(BACKOFF)) - 1]
+                self.back[gram] = shorter
+                self.weight[gram] = (counts[gram] + left * self.weight[shorter]) / (counts[context] + left)
+            else:
+                self.weight[gram] = (counts[gram] - discount) / max(n, 1)
+            if k + 1 < len(labels):
+                left = BACKOFF[min(k + 1, len(BACKOFF)) - 1]
+                self.read[gram], self.to[gram] = k + 1, gram
+                self.price[gram] = np.log10(left / (counts[gram] + left))
+            else:
+                self.to[gram] = self.back[gram]
+        arcs = self.seen[:-1]
+        self.weight[:-1][arcs] = np.log10(self.weight[:-1][arcs])
+
+    def walk(self, sizes: np.ndarray) -> np.ndarray:
+        """The log10 probability of each text; ``sizes`` are their tokens.
+
+        Long texts are walked in stretches.  As no state remembers more words
+        than the longest context, a stretch that starts so many words early
+        arrives in the right state."""
+        stretches = -(-sizes // STRETCH)
+        text = np.repeat(np.arange(len(sizes)), stretches)
+        first = (np.cumsum(sizes) - sizes)[text]
+        begin = first + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
+        end = np.minimum(begin + STRETCH, first + sizes[text])
+        start = np.maximum(begin - len(self.labels) + 1, first)
+        longest = np.argsort(start - end, kind="stable")
+        text, begin, end, start = text[longest], begin[longest], end[longest], start[longest]
+        state, total = np.full(len(text), self.root, np.int32), np.zeros(len(text))
+        for step in range(int((end - start).max(initial=0))):
+            going = int(np.searchsorted(start - end, -step))
+            token = start[:going] + step
+            cost, state[:going] = self.follow(state[:going], token)
+            total[:going] += np.where(token >= begin[:going], cost, 0)
+        return np.bincount(text, total, len(sizes))
+
+    def follow(self, state: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of reading a token in each state, and the
+        next states.  A state without an arc for it fails to a shorter one."""
+        state, cost = state.copy(), np.zeros(len(state))
+        arc = self.labels[self.read[state], token]
+        failing = np.flatnonzero(~self.seen[arc])
+        while len(failing):
+            at = state[failing]
+            cost[failing] += self.price[at]
+            state[failing] = self.back[at]
+            arc[failing] = np.where(at == self.root, self.root, self.labels[self.read[self.back[at]], token[failing]])
+            failing = failing[~self.seen[arc[failing]]]
+        return cost + self.weight[arc], self.to[arc]
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -201,17 +268,15 @@ def _add_up(part: pa.Table) -> pa.Table:
 def _walk(chunk: pa.Table, answers: pa.Table, order: int, totals: tuple[int, int, int, int]) -> pa.Table:
     docs = pa.ipc.open_stream(chunk["docs"][0].as_buffer()).read_next_batch()
     keys, place, sizes = _ngrams(docs.column(2), order)
-    known = np.concatenate([_unpacked(x) for x in answers.sort_by("part")["counts"].to_pylist()]).astype(np.int64)
-    found = known[_distinct(_inside(keys, place))[1]]
-    counts = []
-    for k in range(order):
-        own = np.zeros(len(place), np.int64)
-        inside = place >= k
-        own[inside], found = found[: inside.sum()], found[inside.sum() :]
-        counts.append(own)
+    counts = np.concatenate([_unpacked(x) for x in answers.sort_by("part")["counts"].to_pylist()]).astype(np.int64)
+    inside = np.array([place >= k for k in range(order)])
+    labels = np.zeros((order, len(place)), np.int32)
+    labels[inside] = _distinct(_inside(keys, place))[1]
+    del keys, inside
+    words = counts[labels[0]]
     starts = np.cumsum(sizes) - sizes
-    base = np.log10((counts[0] + 1) / (totals[0] + totals[1] + 1))
+    base = np.log10((words + 1) / (totals[0] + totals[1] + 1))
     return pa.table({
-        "doc_id": docs.column(0), "n_tokens": pa.array(sizes), "n_known": pa.array(np.add.reduceat((counts[0] > 0).astype(np.int64), starts)),
+        "doc_id": docs.column(0), "n_tokens": pa.array(sizes), "n_known": pa.array(np.add.reduceat((words > 0).astype(np.int64), starts)),
         "train_tokens": pa.array(np.full(len(sizes), totals[0], np.int64)), "base_score": pa.array(np.add.reduceat(base, starts)),
-        "score": pa.array(np.add.reduceat(np.log10(probabilities(counts, place, totals)), starts))})
+        "score": pa.array(Automaton(labels, place, counts, totals).walk(sizes))})

@@ -19,9 +19,25 @@ def counted(texts, order=3):
 
 
 def plain(text, grams, totals, order=3):
-    """The probability of each token of a text."""
-    counts = [np.array([grams[tuple(text[i - k : i + 1])] if i >= k else 0 for i in range(len(text))]) for k in range(order)]
-    return lm.probabilities(counts, np.arange(len(text)), totals)
+    """The probability of each token of a text, from the shortest context to the longest."""
+    n, words, once, twice = totals
+    discount = once / (once + 2 * twice) if once and twice else 0.5
+    out = []
+    for i, token in enumerate(text):
+        p = (grams[(token,)] - discount if grams[(token,)] else max(discount * words, 1)) / n
+        for k in range(1, min(order - 1, i) + 1):
+            context = tuple(text[i - k : i])
+            p = (grams[(*context, token)] + lm.BACKOFF[k - 1] * p) / (grams[context] + lm.BACKOFF[k - 1])
+        out.append(p)
+    return np.array(out)
+
+
+def automaton(text, grams, totals, order=3):
+    """The automaton for a single text, with its n-grams numbered as they come."""
+    numbers = {}
+    labels = np.array([[numbers.setdefault(tuple(text[i - k : i + 1]), len(numbers)) if i >= k else 0 for i in range(len(text))]
+                       for k in range(order)])
+    return lm.Automaton(labels, np.arange(len(text)), np.array([grams[g] for g in numbers]), totals), list(numbers)
 
 
 def test_probabilities_after_any_context_sum_to_one():
@@ -29,10 +45,28 @@ def test_probabilities_after_any_context_sum_to_one():
     text = [*rng.choice(6, 4000, p=[0.4, 0.2, 0.2, 0.1, 0.05, 0.05]).tolist(), lm.END]
     grams, totals = counted([text])
     for context in ([], [0], [5], [0, 0], [1, 0], [0, 1, 2], [4, 5], [9, 0], [0, 9]):
-        total = sum(plain([*context, k], grams, totals)[-1] for k in [*range(6), lm.END, "unseen"])
+        total = 0
+        for word in [*range(6), lm.END, "unseen"]:
+            whole, _ = automaton([*context, word], grams, totals)
+            before = automaton(context, grams, totals)[0].walk(np.array([len(context)]))[0] if context else 0
+            total += 10 ** (whole.walk(np.array([len(context) + 1]))[0] - before)
         assert total == pytest.approx(1, abs=1e-6)
 
 
+def test_states_and_failure_arcs():
+    """Each state is the longest context that training has; each step costs what plain sums say."""
+    rng = np.random.default_rng(4)
+    grams, totals = counted([[*rng.geometric(0.3, 40).tolist(), lm.END] for _ in range(30)])
+    text = [*rng.geometric(0.2, 300).tolist(), lm.END]
+    machine, names = automaton(text, grams, totals)
+    state = np.array([machine.root])
+    for i, p in enumerate(plain(text, grams, totals)):
+        cost, state = machine.follow(state, np.array([i]))
+        known = [tuple(text[i - k : i + 1]) for k in (1, 0) if i >= k and grams[tuple(text[i - k : i + 1])]]
+        assert [*names, ()][state[0]] == (known[0] if known else ())
+        assert cost[0] == pytest.approx(np.log10(p))
+
+
 def test_counts_and_base_score(spark):
     texts = ["The cat sat", " the  the\tDOG ", None, "", "zebra the cat", "é É the", "cat " * 50]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, word string")
@@ -52,6 +86,7 @@ def test_chunks_and_parts_add_up(spark, monkeypatch):
     """Scores from many chunks and parts, against plain counts."""
     monkeypatch.setattr(lm, "CHUNK_BYTES", 100)
     monkeypatch.setattr(lm, "PART_BYTES", 50)
+    monkeypatch.setattr(lm, "STRETCH", 7)
     rng = np.random.default_rng(2)
     texts = [[f"w{k}" for k in rng.geometric(0.2, int(rng.integers(0, 30)))] for _ in range(80)]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
