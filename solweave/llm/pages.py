@@ -3,14 +3,16 @@
 A page is cut into blocks at block-level tags.  The first pass judges each
 block alone: where it lies (menus, headers, footers, sidebars, notices,
 adverts, forms and comments are never main text, an ``article`` or ``main``
-nearly always), and elsewhere by its length and the densities of stop words
-and of link text.  The second pass settles the short blocks that this leaves
-open: each takes the label of the nearest decided blocks around it.
+always), and elsewhere by its length and the densities of stop words and of
+link text.  The second pass settles what this leaves open, blocks that are short
+or have middling densities: each takes the label of the nearest blocks around
+it that were judged by their text.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from html import unescape
 
 import pyarrow as pa
@@ -43,6 +45,7 @@ _MAIN_TAGS = frozenset(["article", "main"])
 #: Tags that hold the main text and may be named after anything else on the page.
 _NEVER_NAMED = frozenset(["html", "body", "main", "article"])
 _ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_SIGNS = string.punctuation.encode()
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 #: Characters under which a block can't be judged alone, and over which few stop words are enough.
@@ -120,11 +123,11 @@ def blocks(html: str) -> list[tuple[str, int, str]]:
 def _stop_words(text: str) -> float:
     """The share of stop words."""
     words = text.lower().encode().split()
-    return sum(w.strip(b".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    return sum(w.strip(_SIGNS) in STOP_WORDS for w in words) / len(words)
 
 
 def judge(text: str, linked: int, place: str, listed: bool = True) -> bool | None:
-    """Whether a block is main text; None if it is too short to tell.  Unless
+    """Whether a block is main text; None if it alone doesn't tell.  Unless
     its language is ``listed``, stop words tell nothing."""
     if place:
         return place == "main"
@@ -132,7 +135,21 @@ def judge(text: str, linked: int, place: str, listed: bool = True) -> bool | Non
         return False
     if len(text) < SHORT:
         return None
-    return not listed or _stop_words(text) >= (FEW_STOP_WORDS if len(text) >= LONG else MANY_STOP_WORDS)
+    if not listed:
+        return True
+    share = _stop_words(text)
+    if share >= (FEW_STOP_WORDS if len(text) >= LONG else MANY_STOP_WORDS):
+        return True
+    return None if share >= HARDLY_STOP_WORDS else False
+
+
+def _nearest(labels: list[bool | None]) -> list[tuple[bool | None, int]]:
+    """For each block, the last label up to it and how far away that is."""
+    found, label, since = [], None, 0
+    for own in labels:
+        label, since = (own, 0) if own is not None else (label, since + 1)
+        found.append((label, since))
+    return found
 
 
 def main_text(html: str | None) -> str:
@@ -140,22 +157,17 @@ def main_text(html: str | None) -> str:
     a null page.  White space within a block becomes one blank."""
     found = blocks(html or "")
     labels = [judge(*b) for b in found]
-    if any(own is False and not b[2] for own, b in zip(labels, found)) and _stop_words(" ".join(b[0] for b in found)) < HARDLY_STOP_WORDS:
+    if any(own is not True and not b[2] and len(b[0]) >= SHORT for own, b in zip(labels, found)) and _stop_words(
+            " ".join(b[0] for b in found if b[2] != "aside")) < HARDLY_STOP_WORDS:
         labels = [judge(*b, listed=False) for b in found]
-    before, label, since = [], None, 0
-    for own in labels:  # nearest decided block above, and how far
-        label, since = (own, 0) if own is not None else (label, since + 1)
-        before.append((label, since))
-    kept, label, since = [], None, 0
-    for (text, _, _), (above, up), own in zip(reversed(found), reversed(before), reversed(labels)):
-        label, since = (own, 0) if own is not None else (label, since + 1)
+    judged = [None if b[2] else own for own, b in zip(labels, found)]
+    kept = []
+    for (text, _, _), own, (above, up), (below, down) in zip(found, labels, _nearest(judged), _nearest(judged[::-1])[::-1]):
         if own is None:  # the nearer of both neighbours; main text wins a draw
-            near = [x for x, far in ((above, up), (label, since)) if x is not None and far == min(
-                f for y, f in ((above, up), (label, since)) if y is not None)]
-            own = any(near)
+            own = bool(above and (below is None or up <= down) or below and (above is None or down <= up))
         if own:
             kept.append(text)
-    return "\n".join(reversed(kept))
+    return "\n".join(kept)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from solweave.llm.pages import extract, main_text
 
 LONG = "This is the story of the cat and the hat that it had on in the house by the sea. " * 3
+MIDDLING = "Fishermen carried heavy nets, ropes, lanterns and baskets past weathered cottages toward waiting boats."
 RUSSIAN = "Старый дом стоял на берегу реки, и каждое утро рыбаки проходили мимо него к своим лодкам."
 CHINESE = "老房子坐落在河边，每天早晨渔夫们都从它旁边走过，去他们的小船那里。" * 3
 
@@ -31,6 +32,9 @@ CHINESE = "老房子坐落在河边，每天早晨渔夫们都从它旁边走过
      "<div class='wide site_footer'>f</div></main>", "a\ne"),
     (f"<div><a href=x>{RUSSIAN}</a></div><div>{RUSSIAN}</div><div class=menu>{RUSSIAN}</div>", RUSSIAN),
     (f"<div><p>{CHINESE}</p></div>", CHINESE),
+    ("<div>Skip to content</div><main>Text</main><div>All rights reserved</div>", "Text"),
+    (f"<div class=ad>Buy</div><div><h1>Head</h1><p>By me</p><p>{LONG}</p></div>", f"Head\nBy me\n{LONG.strip()}"),
+    (f"<div><p>{LONG}</p><p>{MIDDLING}</p></div><div><a href=x>{LONG}</a></div><p>{MIDDLING}</p>", f"{LONG.strip()}\n{MIDDLING}"),
     ("<article>1 &lt; 2 &#39;x&#39; &copy;&nbsp;y", "1 < 2 'x' © y"),
 ])
 def test_main_text(html, text):
@@ -48,6 +52,16 @@ def test_stored_pages(spark):
         assert r.text == "\n".join(w for w in want if w)
 
 
+def test_stored_pages_without_article_tags(spark):
+    """With plain elements in place of articles, the text is told by its blocks."""
+    pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
+    same = total = 0
+    for r in pages.collect():
+        same += main_text(re.sub(r"(</?)article\b", r"\1div", r.html)) == main_text(r.html)
+        total += 1
+    assert same >= 0.95 * total
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, None, "x"), (None, "u", "<main>" + "a " * 500_000, "y"), (1, None, None, "x")],
                                "page_id long, url string, html string, text string")
