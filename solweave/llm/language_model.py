@@ -37,6 +37,8 @@ BACKOFF = (100.0, 20.0)
 #: Bytes of text in a chunk, and for each part of the n-grams.
 CHUNK_BYTES = 6_000_000
 PART_BYTES = 8_000_000
+#: About how many n-grams are sorted at a time.
+SORTED_KEYS = 500_000
 #: Tokens walked in one go.
 STRETCH = 512
 END = ""  # the token after each text; words are never empty
@@ -200,6 +202,22 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray,
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, ascending, and where each key stands among them.
+    Sorted range by range, which takes less memory than all at once."""
+    ranges = len(keys) // SORTED_KEYS + 1
+    within = (keys >> np.uint64(8 * _KEY_BYTES - 16)) * np.uint64(ranges) >> np.uint64(16)
+    within = within.astype(np.int32)
+    found, at, before = [], np.empty(len(keys), np.int32), 0
+    for k in range(ranges):
+        own = np.flatnonzero(within == k)
+        distinct, places = _sorted_out(keys[own])
+        at[own] = places + before
+        before += len(distinct)
+        found.append(distinct)
+    return np.concatenate(found), at
+
+
+def _sorted_out(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same in one go.
 
     Sorting numbers is much faster than sorting places by them, so each place
     is put into the lowest bits of its key; the few keys that differ in these
@@ -240,7 +258,9 @@ def _ask(batches, order: int, parts: int):
             docs = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
             keys, place, sizes = _ngrams(docs.column(2), order)
             trains = np.repeat(docs.column(1).to_numpy(zero_copy_only=False), sizes)
-            grams, at = _distinct(_inside(keys, place))
+            keys = _inside(keys, place)
+            grams, at = _distinct(keys)
+            del keys
             counts = np.bincount(at, _inside([trains] * order, place), len(grams))
             cuts = np.r_[0, np.searchsorted(grams, edges), len(grams)].tolist()
             rows = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
