@@ -55,3 +55,16 @@ def test_power_model_beats_baseline(spark, sf001):
     pooled_base = math.sqrt(sum(r.test_pairs * r.baseline_rmse_w ** 2 for r in out if r.baseline_rmse_w is not None)
                             / sum(r.test_pairs for r in out if r.baseline_rmse_w is not None))
     assert pooled_model <= 0.6 * pooled_base
+
+
+def test_power_examples_stay_small_with_many_places(spark):
+    """Places do not add features, and examples that agree weigh as many."""
+    rows = [(f"place {p}", 5.0, 50.0, 1000.0, 10.0, 12.0, 10.0 * p + off, False)
+            for p in range(30) for off in (0.0, 0.0, 3.0)]
+    examples = spark.createDataFrame(rows, (
+        "location string, location_temperature double, location_humidity double, location_pressure double, "
+        "location_cloudiness double, hour_of_day double, power_w double, is_test boolean"))
+    model = models.train_power_model(examples)
+    assert model.stages[-1].numFeatures == len(models.FEATURES) + 1
+    for r in model.transform(examples).select("location", "predicted_w").distinct().collect():
+        assert abs(r.predicted_w - (10.0 * int(r.location.split()[1]) + 1.0)) < 1
