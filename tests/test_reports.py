@@ -68,3 +68,10 @@ def test_power_examples_stay_small_with_many_places(spark):
     assert model.stages[-1].numFeatures == len(models.FEATURES) + 1
     for r in model.transform(examples).select("location", "predicted_w").distinct().collect():
         assert abs(r.predicted_w - (10.0 * int(r.location.split()[1]) + 1.0)) < 1
+
+
+def test_panel_days_are_worked_out_once(spark, sf001):
+    """Scaling, clustering and naming all read the same stored panel-days."""
+    out = models.panel_behaviour_clusters(spark, sf001)
+    assert "InMemoryRelation" in out._jdf.queryExecution().withCachedData().toString()
+    assert {r.behaviour for r in out.select("behaviour").distinct().collect()} == {"healthy", "shaded", "failing"}
