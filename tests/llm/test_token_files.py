@@ -44,3 +44,11 @@ def test_documents(spark, tmp_path):
 def test_ids_that_do_not_fit_are_refused():
     with pytest.raises(ValueError):
         token_files.compress(np.array([70_000]), 70_001)
+
+
+def test_no_frequent_pair_is_left():
+    ids = np.random.default_rng(5).zipf(1.2, 200_000).clip(0, 4999)
+    sequence, rules = token_files.compress(ids, 5000)
+    assert 5000 + len(rules) < token_files.SYMBOLS
+    pairs, counts = np.unique(np.stack([sequence[:-1], sequence[1:]]), axis=1, return_counts=True)
+    assert counts.max() < token_files.LEAST_COUNT, pairs[:, counts.argmax()]
