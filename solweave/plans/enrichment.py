@@ -40,19 +40,25 @@ def enrich_eager(spark: SparkSession, data_dir: str, period_s: int = E.DEFAULT_P
     first with -1 measures, then once per match.  So the output is every
     matching pair, plus a -1 row for each reading that has no matching
     observation with a smaller ``arrival_seq`` (readings with no match at all
-    included).  The second part is an anti join with the arrival order as an
-    extra condition, so no reading is ever grouped with its pairs.
+    included).  Whether one precedes it is told by an existence join on the same
+    keys as the join that follows, so readings are shuffled once.
     """
-    readings = common.readings(spark, data_dir)
-    obs = common.observations(spark, data_dir)
     reading_cols = ["ts_ms", "location", "panel_id", "plant_id", "panel_voltage", "panel_current",
                     "panel_temperature", "arrival_seq"]
-    r = E.keyed_readings(readings, period_s, keep=reading_cols)
-    w = E.keyed_observations(obs, period_s, keep=schemas.WEATHER_MEASURES + ["arrival_seq"])
-    pairs = r.join(w, E.match_condition(), "inner").select(*E.enriched_columns(F.lit(True)))
-    earlier = E.match_condition() & (F.col("w_arrival_seq") < F.col("arrival_seq"))
-    first_unmatched = r.join(w, earlier, "left_anti").select(*E.enriched_columns(None))
-    return pairs.unionByName(first_unmatched)
+    r = E.keyed_readings(common.readings(spark, data_dir), period_s, keep=reading_cols)
+    w = E.keyed_observations(common.observations(spark, data_dir), period_s, keep=schemas.WEATHER_MEASURES + ["arrival_seq"])
+    c, band = F.col, F.expr(f"INTERVAL {E.BAND_S} SECONDS")
+    rec = c("r._rec").outer()
+    earlier = w.alias("w").where(
+        (c("w._wloc") == c("r._loc").outer()) & (c("w._wbucket") == c("r._bucket").outer())
+        & (c("w._wrec") >= rec - band) & (c("w._wrec") <= rec + band)
+        & (c("w.w_arrival_seq") < c("r.arrival_seq").outer())
+    ).select(F.lit(1))
+    preceded = r.alias("r").withColumn("_preceded", earlier.exists())
+    turns = F.when(c("_preceded"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    rows = preceded.withColumn("_alone", F.explode(turns))  # once for its matches, and once with none if it came first
+    joined = rows.join(w.withColumn("_hit", F.lit(True)), E.match_condition() & ~c("_alone"), "left")
+    return joined.where(c("_alone") | c("_hit")).select(*E.enriched_columns(F.coalesce("_hit", F.lit(False))))
 
 
 def weather_coverage(spark: SparkSession, data_dir: str, period_s: int = E.DEFAULT_PERIOD_S) -> DataFrame:

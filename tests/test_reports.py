@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from solweave.functions import panel_power, utc_day
-from solweave.plans import common, models, readings
+from solweave.plans import common, enrichment, models, readings
 
 
 def test_approx_distinct_panels_bounds(spark, sf001):
@@ -75,3 +75,9 @@ def test_panel_days_are_worked_out_once(spark, sf001):
     out = models.panel_behaviour_clusters(spark, sf001)
     assert "InMemoryRelation" in out._jdf.queryExecution().withCachedData().toString()
     assert {r.behaviour for r in out.select("behaviour").distinct().collect()} == {"healthy", "shaded", "failing"}
+
+
+def test_eager_join_reads_each_reading_once(spark, sf001):
+    """One scan of the readings, and one of the weather for either join."""
+    plan = enrichment.enrich_eager(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3, plan
