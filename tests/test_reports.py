@@ -70,6 +70,17 @@ def test_power_examples_stay_small_with_many_places(spark):
         assert abs(r.predicted_w - (10.0 * int(r.location.split()[1]) + 1.0)) < 1
 
 
+def test_power_model_looks_places_up(spark):
+    """A row is not compared with one place after the other; an unknown place counts as their mean."""
+    examples = spark.createDataFrame([(f"place {p}", *[1.0] * 5, float(p), False) for p in range(40)], (
+        "location string, location_temperature double, location_humidity double, location_pressure double, "
+        "location_cloudiness double, hour_of_day double, power_w double, is_test boolean"))
+    scored = models.train_power_model(examples).transform(
+        examples.unionByName(examples.limit(1).withColumn("location", F.lit("elsewhere"))))
+    assert "map(keys" not in scored._jdf.queryExecution().optimizedPlan().toString()  # searched from the front
+    assert {r.location: r._loc_w for r in scored.collect()} == {f"place {p}": float(p) for p in range(40)} | {"elsewhere": 19.5}
+
+
 def test_panel_days_are_worked_out_once(spark, sf001):
     """Scaling, clustering and naming all read the same stored panel-days."""
     out = models.panel_behaviour_clusters(spark, sf001)
