@@ -77,3 +77,12 @@ def test_stored_documents(spark):
     got = {r.doc_id: flags(r.n_bytes, r.spans) for r in repeats.without_repeats(docs, 400).collect()}
     assert [got[r.doc_id] for r in texts] == want
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_are_shuffled_once(spark, tmp_path):
+    text = F.concat(F.repeat(F.sha2((F.col("id") % 900).cast("string"), 256), 9), F.sha2(F.col("id").cast("string"), 256))
+    spark.range(3000).select(F.col("id").alias("doc_id"), text.alias("text")).write.parquet(f"{tmp_path}/docs")
+    found = repeats.without_repeats(spark.read.parquet(f"{tmp_path}/docs"), 400)
+    rows = found.collect()
+    assert len(rows) == 3000 and all(len(r.spans) == 1 and r.spans[0].start == 0 and r.spans[0].end >= 9 * 64 for r in rows)
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
