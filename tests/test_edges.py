@@ -98,6 +98,29 @@ def test_histogram_equals_brute_force(spark):
         assert got == brute
 
 
+def test_histogram_of_many_periods_keeps_rows_single(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = lambda n, first: [(rnd.randrange(-700_000, 700_000), rnd.choice("AB"), rnd.randrange(0, 900_000), 1, first + i) for i in range(n)]
+    reading, weather, periods = rows(300, 0), rows(90, 1000), [5, 60, 600]
+    brute = {}
+    bucket = lambda t, ms: int(t / ms)  # towards zero
+    for ms in (p * 1000 for p in periods):
+        for t, loc, rec, _, _ in reading:
+            k = sum(wl == loc and bucket(wt, ms) == bucket(t, ms) and abs(wr - rec) <= 300_000 for wt, wl, wr, _, _ in weather)
+            brute[ms // 1000, k] = brute.get((ms // 1000, k), 0) + 1
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # groups go on in the next batch
+    try:
+        hist = E.match_histogram(readings_df(spark, reading), weather_df(spark, weather), periods)
+        assert {(r.period_s, r.matches): r.readings for r in hist.collect()} == brute
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    plan = hist.where("matches > 0")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "_events" not in plan
+
+
 def test_registry_lines(spark):
     lines = [
         (1, "London, 1, 3, 1000,"), (2, " London,\t4, 3,  1000,\r"), (3, ""), (4, "# comment"),
