@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solweave.functions import day_number
+from solweave.operators.spread import by_key
 
 
 def _daily_times(df: DataFrame, entity: list[str], ts: str) -> DataFrame:
     """Distinct times as ``ts_ms`` with their ``_day``, shuffled once by entity and day."""
     times = df.select(*entity, F.col(ts).alias("ts_ms"), day_number(ts).alias("_day"))
-    return times.repartition(*entity, "_day").dropDuplicates([*entity, "_day", "ts_ms"])
+    return by_key(times, *entity, "_day").dropDuplicates([*entity, "_day", "ts_ms"])
 
 
 def gaps(df: DataFrame, entity: list[str], ts: str = "ts_ms") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from solweave.operators import enrich, spread
+from solweave.operators import enrich, sequences, spread
 
 
 def partitions(df):
@@ -19,6 +19,10 @@ def test_rows_stay_in_all_shuffle_partitions(spark):
     assert partitions(spread.by_key(panels(spark), "panel")) == 8
 
 
+def test_steps_of_panels_are_found_in_all_shuffle_partitions(spark):
+    assert partitions(sequences.gaps(panels(spark), ["panel"])) >= 8
+
+
 def test_matches_are_counted_in_all_shuffle_partitions(spark, monkeypatch):
     parts = []
     monkeypatch.setattr(enrich, "by_key", lambda df, *keys: parts.append(spread.by_key(df, *keys)) or parts[-1])
